@@ -25,6 +25,7 @@ import sys
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -41,21 +42,17 @@ class _Number(str):
     """A JSON number token, kept as written."""
 
 
-class _Object(list):
-    """A JSON object as its (key, value) pairs in payload order."""
-
-
 def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
 def make_decoder() -> json.JSONDecoder:
-    """A decoder keeping number tokens as written and objects as ordered pairs."""
+    """A decoder keeping number tokens as written; in an object the last of repeated
+    keys counts."""
     return json.JSONDecoder(
         parse_float=_Number,
         parse_int=_Number,
         parse_constant=_reject_constant,
-        object_pairs_hook=_Object,
     )
 
 _INT64_MIN = -(2**63)
@@ -73,9 +70,9 @@ def parse(text: str | None, decoder: json.JSONDecoder | None = None):
 
 
 def _compact(value) -> str:
-    if isinstance(value, _Object):
+    if isinstance(value, dict):
         return "{" + ",".join(
-            json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value
+            json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value.items()
         ) + "}"
     if isinstance(value, list):
         return "[" + ",".join(_compact(v) for v in value) + "]"
@@ -116,11 +113,11 @@ def _clean(text: str | None) -> str | None:
 
 def object_map(value, clean: bool) -> dict | None:
     """Map of key -> value text for a JSON object, None for anything else."""
-    if not isinstance(value, _Object):
+    if not isinstance(value, dict):
         return None
     if clean:
-        return {_clean(k): _clean(value_text(v)) for k, v in value}
-    return {k: value_text(v) for k, v in value}
+        return {_clean(k): _clean(value_text(v)) for k, v in value.items()}
+    return {k: value_text(v) for k, v in value.items()}
 
 
 def number_as_long(value) -> int | None:
@@ -139,13 +136,11 @@ def number_as_long(value) -> int | None:
 def decode_envelope_text(text: str | None, decoder: json.JSONDecoder | None = None) -> dict:
     """Decode one row-change envelope into flat fields (pure Python, for one text)."""
     obj, ok = parse(text, decoder)
-    if not ok or not isinstance(obj, _Object):
+    if not ok or not isinstance(obj, dict):
         return {"is_object": False if text is not None else None, "database": None,
                 "table": None, "type": None, "ts": None, "data": None, "old": None}
     clean = "\\u" in text
-    fields = {}
-    for k, v in obj:
-        fields[k] = v
+    fields = obj
     txt = (lambda v: _clean(value_text(v))) if clean else value_text
     return {
         "is_object": True,
@@ -170,31 +165,38 @@ ENVELOPE_TYPE = StructType([
     StructField("old", STRING_MAP),
 ])
 
+_ARROW_MAP = pa.map_(pa.string(), pa.string())
 
-@F.pandas_udf(ENVELOPE_TYPE)
-def decode_envelope(texts: pd.Series) -> pd.DataFrame:
-    """Arrow-batched decoder of row-change envelopes.
+
+def decode_arrow_batches(batches, text_column: str = "text"):
+    """``mapInArrow`` body: append the envelope fields of ``text_column`` to each batch.
 
     ``is_object`` is false when the text is not one JSON object (the message is
-    malformed) and null when the text is null.
+    malformed) and null when the text is null. Map columns are built as Arrow arrays
+    directly, without a pandas round trip.
     """
     decoder = make_decoder()
-    rows = [decode_envelope_text(t, decoder) for t in texts]
-    return pd.DataFrame(rows, columns=[f.name for f in ENVELOPE_TYPE.fields])
+    for batch in batches:
+        rows = [decode_envelope_text(t, decoder) for t in batch.column(text_column).to_pylist()]
+        extra = [
+            pa.array([r["is_object"] for r in rows], pa.bool_()),
+            pa.array([r["database"] for r in rows], pa.string()),
+            pa.array([r["table"] for r in rows], pa.string()),
+            pa.array([r["type"] for r in rows], pa.string()),
+            pa.array([r["ts"] for r in rows], pa.int64()),
+            pa.array([None if r["data"] is None else list(r["data"].items()) for r in rows], _ARROW_MAP),
+            pa.array([None if r["old"] is None else list(r["old"].items()) for r in rows], _ARROW_MAP),
+        ]
+        names = batch.schema.names + [f.name for f in ENVELOPE_TYPE.fields]
+        yield pa.RecordBatch.from_arrays(list(batch.columns) + extra, names=names)
 
 
-def object_fields_text(text: str | None, decoder: json.JSONDecoder | None = None) -> dict | None:
-    obj, ok = parse(text, decoder)
-    if not ok:
-        return None
-    return object_map(obj, "\\u" in text)
-
-
-@F.pandas_udf(STRING_MAP)
-def json_object_fields(texts: pd.Series) -> pd.Series:
-    """Top-level fields of a JSON object as key -> value text; null if not an object."""
+@F.pandas_udf(ENVELOPE_TYPE)
+def decode_envelope(texts: pd.Series) -> pd.DataFrame:
+    """Envelope fields of each text, as a struct column (for small inputs)."""
     decoder = make_decoder()
-    return pd.Series([object_fields_text(t, decoder) for t in texts])
+    rows = [decode_envelope_text(t, decoder) for t in texts]
+    return pd.DataFrame(rows, columns=[f.name for f in ENVELOPE_TYPE.fields])
 
 
 # Python workers receive these UDFs by value, so executors need no install of this package.

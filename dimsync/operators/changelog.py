@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_delete, is_marker
-from ..functions.json_text import decode_envelope
+from pyspark.sql.types import StructType
+
+from ..functions.json_text import ENVELOPE_TYPE, decode_arrow_batches
 
 
 def payload_text(value: F.Column) -> F.Column:
@@ -36,18 +38,23 @@ def invalid_utf8_messages(messages: DataFrame) -> DataFrame:
 
 
 def decode_texts(texts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decode (seq, text) into envelope fields; ``is_object`` false marks malformed text."""
-    env = decode_envelope(F.col("text")).alias("env")
-    return texts.select("seq", "text", *keep, env).select(
-        "seq", "text", *keep,
-        F.col("env.is_object").alias("is_object"),
-        F.col("env.database").alias("database"),
-        F.col("env.table").alias("table"),
-        F.col("env.type").alias("type"),
-        F.col("env.ts").alias("ts"),
-        F.col("env.data").alias("data"),
-        F.col("env.old").alias("old"),
-    )
+    """Decode (seq, text) into envelope fields; ``is_object`` false marks malformed text.
+
+    The JSON parse runs once per message in Arrow batches (``mapInArrow``)."""
+    inp = spread(texts.select("seq", "text", *keep))
+    schema = StructType(inp.schema.fields + ENVELOPE_TYPE.fields)
+    return inp.mapInArrow(decode_arrow_batches, schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a log read in fewer splits than the cluster has cores (one large file,
+    say) before the per-message parse; a log of many files passes unchanged."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def row_change_log(decoded: DataFrame) -> DataFrame:

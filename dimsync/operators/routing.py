@@ -25,6 +25,15 @@ from .changelog import is_empty_payload, payload_text, row_image
 BROADCAST_RULE_ROWS = 200_000
 
 
+def materialize_small(df: DataFrame, max_rows: int = BROADCAST_RULE_ROWS) -> DataFrame:
+    """Compute a rule-sized DataFrame once. Up to ``max_rows`` rows it becomes a local
+    relation (as a broadcast would ship it anyway); a larger one is persisted."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return df.sparkSession.createDataFrame(rows, df.schema)
+    return df.persist()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_RULE_ROWS) -> DataFrame:
     """Broadcast a rule-sized DataFrame after checking that it is rule-sized."""
     n = df.limit(max_rows + 1).count()

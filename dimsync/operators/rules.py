@@ -25,7 +25,6 @@ from ..functions.columns import (
     safe_table_name,
     seq_rank,
 )
-from ..functions.json_text import json_object_fields
 
 SET, REMOVE = "set", "remove"
 
@@ -34,16 +33,25 @@ def _fail(message: str, *parts: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message), *[F.coalesce(p.cast("string"), F.lit("null")) for p in parts]))
 
 
+RULE_STRUCT = "struct<source_table:string,sink_table:string,sink_family:string,sink_columns:string,sink_row_key:string>"
+RULE_EVENT_SCHEMA = f"struct<op:string,before:{RULE_STRUCT},after:{RULE_STRUCT}>"
+
+
+def _event_keys(value: Column) -> Column:
+    """Top-level keys of a JSON object; null when the text is not one JSON object."""
+    return F.json_object_keys(value)
+
+
 def rule_cdc_source(rule_messages: DataFrame) -> DataFrame:
     """(seq, op, value) per distinct seq; the job fails on a value that is not a JSON
     object with an ``op`` field, since every later rule would be wrong."""
-    top = json_object_fields(F.col("value"))
-    msgs = rule_messages.dropDuplicates(["seq"]).select("seq", "value", top.alias("top"))
-    bad = F.col("top").isNull() | ~F.map_contains_key(F.col("top"), F.lit("op"))
+    msgs = rule_messages.dropDuplicates(["seq"])
+    keys = _event_keys(F.col("value"))
+    bad = ~F.coalesce(F.array_contains(keys, F.lit("op")), F.lit(False))
+    op = F.from_json(F.col("value"), RULE_EVENT_SCHEMA)["op"]
     return msgs.select(
         "seq",
-        F.when(bad, _fail("malformed rule message at seq ", F.col("seq")))
-        .otherwise(F.col("top")["op"]).alias("op"),
+        F.when(bad, _fail("malformed rule message at seq ", F.col("seq"))).otherwise(op).alias("op"),
         "value",
     )
 
@@ -52,24 +60,21 @@ def rule_change_log(rule_messages: DataFrame) -> DataFrame:
     """Rules tagged with their op: the five fields from ``before`` for op ``d``,
     otherwise from ``after``; ``before_source_table`` / ``before_sink_table`` from
     ``before``. A value that is not a JSON object, or whose chosen rule is null,
-    fails the job."""
-    top = json_object_fields(F.col("value"))
-    msgs = rule_messages.dropDuplicates(["seq"]).select("seq", top.alias("top"))
-    msgs = msgs.select(
-        "seq", "top",
-        json_object_fields(F.col("top")["before"]).alias("before"),
-        json_object_fields(F.col("top")["after"]).alias("after"),
+    fails the job. Rule fields are plain strings, so the JVM JSON reader keeps them
+    exactly."""
+    msgs = rule_messages.dropDuplicates(["seq"]).select(
+        "seq", F.from_json(F.col("value"), RULE_EVENT_SCHEMA).alias("ev"), _event_keys(F.col("value")).alias("keys")
     )
-    op = F.col("top")["op"]
-    chosen = F.when(F.coalesce(op == "d", F.lit(False)), F.col("before")).otherwise(F.col("after"))
-    bad = F.col("top").isNull() | chosen.isNull()
+    op = F.col("ev.op")
+    chosen = F.when(F.coalesce(op == "d", F.lit(False)), F.col("ev.before")).otherwise(F.col("ev.after"))
+    bad = F.col("keys").isNull() | chosen.isNull()
     checked_op = F.when(bad, _fail("malformed rule message at seq ", F.col("seq"))).otherwise(op)
     return msgs.select(
         "seq",
         checked_op.alias("op"),
         *[chosen[f].alias(f) for f in RULE_FIELDS],
-        F.col("before")["source_table"].alias("before_source_table"),
-        F.col("before")["sink_table"].alias("before_sink_table"),
+        F.col("ev.before.source_table").alias("before_source_table"),
+        F.col("ev.before.sink_table").alias("before_sink_table"),
     )
 
 

@@ -68,19 +68,19 @@ class SyncLog:
 
     @cached_property
     def touches(self) -> DataFrame:
-        return Q.rule_touches(self.rule_log, self.preload)
+        return R.materialize_small(Q.rule_touches(self.rule_log, self.preload))
 
     @cached_property
     def versions(self) -> DataFrame:
-        return Q.rule_versions(self.touches)
+        return R.materialize_small(Q.rule_versions(self.touches))
 
     @cached_property
     def checked_versions(self) -> DataFrame:
-        return Q.checked_versions(self.versions)
+        return R.materialize_small(Q.checked_versions(self.versions))
 
     @cached_property
     def rules_at_end(self) -> DataFrame:
-        return Q.rule_state(self.touches)
+        return R.materialize_small(Q.rule_state(self.touches))
 
     @cached_property
     def base_tables(self) -> DataFrame:
@@ -90,15 +90,15 @@ class SyncLog:
 
     @cached_property
     def table_events(self) -> DataFrame:
-        return T.table_events(self.rule_log, self.preload, self.base_tables, self.versions)
+        return R.materialize_small(T.table_events(self.rule_log, self.preload, self.base_tables, self.versions))
 
     @cached_property
     def last_drops(self) -> DataFrame:
-        return T.last_drops(self.table_events)
+        return R.materialize_small(T.last_drops(self.table_events))
 
     @cached_property
     def live_tables(self) -> DataFrame:
-        return T.live_tables(self.table_events, self.base_tables, self.versions)
+        return R.materialize_small(T.live_tables(self.table_events, self.base_tables, self.versions))
 
     # ---- row path ----------------------------------------------------------
     @cached_property
