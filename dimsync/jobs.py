@@ -285,7 +285,7 @@ def rule_preload_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_versions(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root).versions
+    return load(spark, root).versions.select("valid_from", "valid_to", *RULE_FIELDS)
 
 
 def rule_state_as_of(spark: SparkSession, root: str, cut: int | None = None) -> DataFrame:
