@@ -57,6 +57,9 @@ class Model:
             self.live.add(r["sink_table"])
         self.outcomes = {}
         self.rejects = {}
+        self.wiped = []        # (drop seq, table, row_key, n_cells) for rows a drop removes
+        self.deleted = {}      # (table, row_key) -> seq of the delete that removed it
+        self.blanked = {}      # cell -> (seq, previous value) when a put blanked it
         msgs = {}
         for seq, value in messages:
             msgs.setdefault(seq, value)
@@ -69,9 +72,14 @@ class Model:
             else:
                 self._row(seq, payload)
 
-    def _drop(self, table):
+    def _drop(self, table, seq):
         if table is None:
             return
+        for k, cells in self.cells.get(table, {}).items():
+            if cells:
+                self.wiped.append((seq, table, k, len(cells)))
+        self.deleted = {rk: s for rk, s in self.deleted.items() if rk[0] != table}
+        self.blanked = {c: b for c, b in self.blanked.items() if c[0] != table}
         self.cells.pop(table, None)
         named = any(r["sink_table"] == table for r in self.rules.values())
         if not named:
@@ -84,11 +92,11 @@ class Model:
             self.rules[after["source_table"]] = {f: after.get(f) for f in FIELDS}
         elif op == "d":
             self.rules.pop(before["source_table"], None)
-            self._drop(before["sink_table"])
+            self._drop(before["sink_table"], seq)
         else:
             if before is not None:
                 self.rules.pop(before["source_table"], None)
-                self._drop(before["sink_table"])
+                self._drop(before["sink_table"], seq)
             self.live.add(after["sink_table"])
             self.rules[after["source_table"]] = {f: after.get(f) for f in FIELDS}
 
@@ -124,14 +132,27 @@ class Model:
         self.live.add(table)
         if typ == "delete":
             self.outcomes[seq] = ("delete", None)
-            self.cells.get(table, {}).pop(key, None)
+            removed = self.cells.get(table, {}).pop(key, None)
+            if removed:
+                self.deleted[(table, key)] = seq
+            else:
+                self.deleted.pop((table, key), None)
+            self.blanked = {c: b for c, b in self.blanked.items() if c[:2] != (table, key)}
             return
         self.outcomes[seq] = ("put", None)
         fam = rule["sink_family"].split(",")[0]
         row = self.cells.setdefault(table, {}).setdefault(key, {})
+        self.deleted.pop((table, key), None)
         for q in items_of(rule["sink_columns"]):
             v = image.get(q)
-            row[(fam, q)] = "" if v is None else v
+            v = "" if v is None else v
+            prev = row.get((fam, q))
+            cell = (table, key, fam, q)
+            if v == "" and prev is not None and prev != "":
+                self.blanked[cell] = (seq, prev)
+            else:
+                self.blanked.pop(cell, None)
+            row[(fam, q)] = v
 
     def cell_rows(self):
         return sorted(

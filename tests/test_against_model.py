@@ -19,9 +19,9 @@ def _model(spark, root):
     return Model(msgs, rule_rows, rule_msgs, cells)
 
 
-@pytest.fixture(scope="module")
-def small(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+def small(spark, data_dir, request):
+    root = os.path.join(data_dir, request.param)
     return root, _model(spark, root)
 
 
@@ -52,6 +52,22 @@ def test_rules_at_end_match_model(spark, small):
     assert got == model.rule_rows()
 
 
+def test_rows_lost_in_drops_match_model(spark, small):
+    root, model = small
+    assert _rows(jobs.rows_lost_in_drops(spark, root)) == sorted(model.wiped)
+
+
+def test_delete_dimension_rows_match_model(spark, small):
+    root, model = small
+    assert _rows(jobs.delete_dimension_rows(spark, root)) == sorted((t, k, s) for (t, k), s in model.deleted.items())
+
+
+def test_blanked_cells_match_model(spark, small):
+    root, model = small
+    want = sorted(c + b for c, b in model.blanked.items())
+    assert _rows(jobs.blanked_cells(spark, root)) == want
+
+
 def test_stream_equals_batch(spark, small):
     root, model = small
     assert _rows(jobs.dimension_sync_stream(spark, root)) == model.cell_rows()
