@@ -34,8 +34,7 @@ def snapshot_path(root: str, version: int) -> str:
 
 def write_snapshot(cells: DataFrame, root: str, version: int) -> str:
     path = snapshot_path(root, version)
-    (cells.select(*C.CELL_KEY, "value").repartition("sink_table", "row_key")
-     .write.mode("overwrite").partitionBy("sink_table").parquet(path))
+    cells.select(*C.CELL_KEY, "value").write.mode("overwrite").partitionBy("sink_table").parquet(path)
     return path
 
 

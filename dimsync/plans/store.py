@@ -32,10 +32,11 @@ def cells_path(root: str) -> str:
 
 
 def write_cells(cells: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write cells partitioned by sink table (one folder per dimension table)."""
-    (cells.select(*CELL_KEY, "value")
-     .repartition("sink_table", "row_key")
-     .write.mode(mode).partitionBy("sink_table").parquet(cells_path(root)))
+    """Write cells partitioned by sink table (one folder per dimension table).
+
+    The cells arrive clustered by (sink_table, row_key) from the reduction, so every
+    task writes at most one file per table and no further shuffle is needed."""
+    cells.select(*CELL_KEY, "value").write.mode(mode).partitionBy("sink_table").parquet(cells_path(root))
 
 
 def read_cells(spark: SparkSession, root: str) -> DataFrame:
