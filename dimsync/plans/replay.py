@@ -127,10 +127,16 @@ class SyncLog:
     @cached_property
     def routed(self) -> DataFrame:
         """Routed changes, rejects included: seq, database, table, type, image, the
-        rule in force (with valid_from), row_key, family, items, reason."""
-        r = R.route_as_of(self.images, self.checked_versions)
+        rule in force (with valid_from), row_key, family, items, reason. A rule without
+        a key routes its rows, which are then rejected for their missing row key."""
+        r = R.route_as_of(self.images, self.versions)
         return R.annotate_routed(r)
 
+    def require_valid_rules(self) -> None:
+        """Fail when a rule in force has no family, column list or key: applying it
+        would write cells nobody can address."""
+        self.checked_versions.count()
+
     @cached_property
     def applicable(self) -> DataFrame:
         """Routed changes that the sync applies (puts and deletes, rejects excluded)."""
@@ -140,7 +146,7 @@ class SyncLog:
     def outcomes(self) -> DataFrame:
         """Every distinct message with its outcome (see ``classify_messages``)."""
         decoded = R.decode_all(self.messages, keep=("kafka_partition",))
-        return R.classify_messages(decoded, self.checked_versions)
+        return R.classify_messages(decoded, self.versions)
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -155,6 +161,7 @@ class SyncLog:
     @cached_property
     def final_cells_ranked(self) -> DataFrame:
         """Cells at the end with the seq of the winning put (``BASE_SEQ`` for stored cells)."""
+        self.require_valid_rules()
         return C.apply_changes(self.dim_cells, self.change_records(), self.last_drops)
 
     @cached_property
@@ -164,8 +171,9 @@ class SyncLog:
     def final_cells_fast(self) -> DataFrame:
         """The final cells, reading each message once and skipping the per-seq dedupe:
         copies share a seq, and every reduction here is idempotent per seq."""
+        self.require_valid_rules()
         images = L.select_row_image(L.row_change_log(L.decode_texts(L.drop_empty_messages(self.change_messages))))
-        routed = R.annotate_routed(R.route_as_of(images, self.checked_versions))
+        routed = R.annotate_routed(R.route_as_of(images, self.versions))
         records = C.change_records(routed.where(F.col("reason").isNull()))
         return C.apply_changes(self.dim_cells, records, self.last_drops).select(*C.CELL_KEY, "value")
 

@@ -159,6 +159,7 @@ def _surviving_puts(log: SyncLog) -> DataFrame:
 
 
 def upsert_dimension_rows(log: SyncLog) -> DataFrame:
+    log.require_valid_rules()
     records = log.change_records().where(~F.col("is_delete"))
     return C.apply_changes(log.dim_cells, records, log.last_drops).select(*C.CELL_KEY, "value")
 
@@ -182,6 +183,7 @@ def delete_dimension_rows(log: SyncLog) -> DataFrame:
 
 
 def blanked_cells(log: SyncLog) -> DataFrame:
+    log.require_valid_rules()
     puts = _put_records(log)
     drops = F.broadcast(log.last_drops.withColumnRenamed("sink_table", "_dt"))
     puts = puts.join(drops, F.col("sink_table") == F.col("_dt"), "left").where(
@@ -205,6 +207,7 @@ def blanked_cells(log: SyncLog) -> DataFrame:
 
 
 def out_of_order_overwrites(log: SyncLog) -> DataFrame:
+    log.require_valid_rules()
     agg = _surviving_puts(log).groupBy(*C.CELL_KEY).agg(
         F.max("seq").alias("winning_seq"),
         F.max_by(F.struct("ts", "is_base"), "seq").alias("w"),

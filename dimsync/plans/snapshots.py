@@ -56,6 +56,7 @@ def batch_log(log: SyncLog, lo: int | None, hi: int | None) -> SyncLog:
 
 def batch_changes(blog: SyncLog, lo: int | None) -> tuple[DataFrame, DataFrame]:
     """(reduced records, drops) of one batch; drops are those with seq above ``lo``."""
+    blog.require_valid_rules()
     records = C.reduce_records(blog.change_records())
     drops = blog.table_events.where(F.col("action") == T.DROP)
     if lo is not None:
