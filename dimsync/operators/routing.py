@@ -25,25 +25,44 @@ from .changelog import is_empty_payload, payload_text, row_image
 BROADCAST_RULE_ROWS = 200_000
 
 
+_ROWS = "_dimsync_rows"
+
+
 def materialize_small(df: DataFrame, max_rows: int = BROADCAST_RULE_ROWS) -> DataFrame:
-    """Compute a rule-sized DataFrame once. Up to ``max_rows`` rows it becomes a local
-    relation (as a broadcast would ship it anyway); a larger one is persisted."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return df.sparkSession.createDataFrame(rows, df.schema)
-    return df.persist()
+    """Compute a rule-sized DataFrame once: checkpoint it to the shared checkpoint
+    folder (cutting its lineage) and read it as one partition, so windows and joins
+    over rule-sized frames need no shuffle. Its row count is kept for the broadcast
+    size check; a frame over ``max_rows`` keeps its partitions."""
+    from ..session import work_dir
+
+    work_dir(df.sparkSession)
+    cp = df.checkpoint(eager=True)
+    n = cp.count()
+    out = cp.coalesce(1) if n <= max_rows else cp
+    setattr(out, _ROWS, n)
+    return out
+
+
+def known_rows(df: DataFrame) -> int | None:
+    """Row count of a frame made by ``materialize_small``, if known."""
+    return getattr(df, _ROWS, None)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_RULE_ROWS) -> DataFrame:
     """Broadcast a rule-sized DataFrame after checking that it is rule-sized."""
-    n = df.limit(max_rows + 1).count()
+    n = known_rows(df)
+    if n is None:
+        n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
 def _rule_side(rules: DataFrame) -> DataFrame:
     cols = [F.col(f).alias(f"r_{f}") for f in RULE_FIELDS]
     extra = [F.col(c).alias(f"r_{c}") for c in ("valid_from", "valid_to") if c in rules.columns]
-    return rules.select(*cols, *extra)
+    out = rules.select(*cols, *extra)
+    if known_rows(rules) is not None:
+        setattr(out, _ROWS, known_rows(rules))
+    return out
 
 
 def _unprefix(df: DataFrame) -> DataFrame:

@@ -59,16 +59,16 @@ class SyncLog:
     @cached_property
     def preload(self) -> DataFrame:
         if self._preload is not None:
-            return self._preload
-        return rule_preload(self.rule_table)
+            return R.materialize_small(self._preload)
+        return R.materialize_small(rule_preload(self.rule_table))
 
     @cached_property
     def rule_log(self) -> DataFrame:
-        return Q.rule_change_log(self.rule_messages)
+        return R.materialize_small(Q.rule_change_log(self.rule_messages))
 
     @cached_property
     def touches(self) -> DataFrame:
-        return R.materialize_small(Q.rule_touches(self.rule_log, self.preload))
+        return Q.rule_touches(self.rule_log, self.preload)
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -76,17 +76,18 @@ class SyncLog:
 
     @cached_property
     def checked_versions(self) -> DataFrame:
-        return R.materialize_small(Q.checked_versions(self.versions))
+        return Q.checked_versions(self.versions)
 
     @cached_property
     def rules_at_end(self) -> DataFrame:
-        return R.materialize_small(Q.rule_state(self.touches))
+        return Q.rule_state(self.touches)
 
     @cached_property
     def base_tables(self) -> DataFrame:
+        """Tables holding stored cells (one row per table, so rule-sized)."""
         if self.dim_cells is None:
             return self.rule_log.sparkSession.createDataFrame([], "sink_table string")
-        return self.dim_cells.select("sink_table").distinct()
+        return R.materialize_small(self.dim_cells.select("sink_table").distinct())
 
     @cached_property
     def table_events(self) -> DataFrame:
@@ -94,11 +95,11 @@ class SyncLog:
 
     @cached_property
     def last_drops(self) -> DataFrame:
-        return R.materialize_small(T.last_drops(self.table_events))
+        return T.last_drops(self.table_events)
 
     @cached_property
     def live_tables(self) -> DataFrame:
-        return R.materialize_small(T.live_tables(self.table_events, self.base_tables, self.versions))
+        return T.live_tables(self.table_events, self.base_tables, self.versions)
 
     # ---- row path ----------------------------------------------------------
     @cached_property
@@ -135,7 +136,8 @@ class SyncLog:
     def require_valid_rules(self) -> None:
         """Fail when a rule in force has no family, column list or key: applying it
         would write cells nobody can address."""
-        self.checked_versions.count()
+        # Aggregate the checked column itself, so that it cannot be pruned away.
+        self.checked_versions.agg(F.count("source_table")).collect()
 
     @cached_property
     def applicable(self) -> DataFrame:
