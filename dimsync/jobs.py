@@ -24,7 +24,6 @@ from .plans.sync import run_sync
 from .session import run_folder
 from .sources.rules import rule_preload
 from .sources.tables import read_table
-from .sources.topic import change_stream_source as _source
 from .streaming import sync_stream as ST
 from .streaming.taps import (
     ROUTE_AND_PRINT_LABEL,
@@ -385,7 +384,3 @@ def dimension_wide_table(spark: SparkSession, root: str, sink_table: str = "dim_
 def dimension_change_delta(spark: SparkSession, root: str) -> DataFrame:
     return P.dimension_change_delta(load(spark, root))
 
-
-def source_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The topic as a batch: one row per seq, values untouched."""
-    return _source(read_table(spark, root, "change_messages"))

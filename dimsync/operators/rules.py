@@ -78,10 +78,6 @@ def rule_change_log(rule_messages: DataFrame) -> DataFrame:
     )
 
 
-def _rule_cols() -> list[Column]:
-    return [F.col(f) for f in RULE_FIELDS]
-
-
 def rule_touches(rule_log: DataFrame, preload: DataFrame | None) -> DataFrame:
     """Every set or removal of one source table's rule, with (seq, step) order.
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rule-side results, which plain SQL states exactly.
+"""Independent SQL (DuckDB dialect) for the rule-side results, which plain SQL states exactly.
 
 Each input table is a view under its own name. The SQL reads the raw tables and shares
 none of the Spark jobs' code; tests compare the two.

@@ -13,7 +13,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import RULE_FIELDS
 from ..operators import cells as C
 from ..operators import changelog as L
 from ..operators import lifecycle as T
@@ -178,6 +177,3 @@ class SyncLog:
         routed = R.annotate_routed(R.route_as_of(images, self.versions))
         records = C.change_records(routed.where(F.col("reason").isNull()))
         return C.apply_changes(self.dim_cells, records, self.last_drops).select(*C.CELL_KEY, "value")
-
-    def rule_columns(self) -> list:
-        return [F.col(f) for f in RULE_FIELDS]

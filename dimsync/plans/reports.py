@@ -334,7 +334,7 @@ def bootstrap_runs(log: SyncLog) -> DataFrame:
     )
     r = broadcast_if_small(runs)
     cond = (
-        F.col("_db").eqNullSafe(F.col("database")) & (F.col("_tb") == F.col("table"))
+        F.col("_db").eqNullSafe(F.col("database")) & F.col("_tb").eqNullSafe(F.col("table"))
         & (F.col("seq") > F.col("start_seq"))
         & (F.col("complete_seq").isNull() | (F.col("seq") < F.col("complete_seq")))
     )

@@ -1,4 +1,4 @@
-"""Rule-side jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Rule-side jobs against independent SQL, run by DuckDB over the same tables."""
 
 import os
 
@@ -15,7 +15,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_independent_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
     con = duckdb.connect()
     for t in ("change_messages", "rule_snapshot", "rule_messages", "dim_cells"):
