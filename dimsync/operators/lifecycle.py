@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from ..functions.columns import family_items, has_nonempty, seq_rank
 from .rules import _fail
+from .sizing import broadcast_if_small
 
 CREATE, DROP = "create", "drop"
 
@@ -66,7 +67,7 @@ def _named_just_before(events: DataFrame, versions: DataFrame) -> DataFrame:
     after_from = F.col("_vf").isNull() | (F.col("_vf") < s)
     before_to = F.col("_vto").isNull() | F.when(F.col("step") == 0, F.col("_vto") >= s).otherwise(F.col("_vto") > s)
     joined = events.join(
-        F.broadcast(v), (F.col("sink_table") == F.col("_vt")) & s.isNotNull() & after_from & before_to, "left"
+        broadcast_if_small(v), (F.col("sink_table") == F.col("_vt")) & s.isNotNull() & after_from & before_to, "left"
     )
     return joined.groupBy("seq", "step", "sink_table").agg(F.max(F.col("_vt").isNotNull()).alias("named"))
 
@@ -83,7 +84,7 @@ def table_events(rule_log: DataFrame, preload: DataFrame | None, base_tables: Da
     base = base_tables.select(F.col("sink_table").alias("_bt")).distinct()
     out = (
         events.join(named, ["seq", "step", "sink_table"], "left")
-        .join(F.broadcast(base), F.col("sink_table") == F.col("_bt"), "left")
+        .join(broadcast_if_small(base), F.col("sink_table") == F.col("_bt"), "left")
     )
     existed = (
         F.when(F.col("_prev") == CREATE, F.lit(True))

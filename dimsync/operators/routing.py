@@ -21,39 +21,7 @@ from ..functions.columns import (
 )
 from .changelog import is_empty_payload, payload_text, row_image
 
-# Largest rule side (rows) that is broadcast to every task.
-BROADCAST_RULE_ROWS = 200_000
-
-
-_ROWS = "_dimsync_rows"
-
-
-def materialize_small(df: DataFrame, max_rows: int = BROADCAST_RULE_ROWS) -> DataFrame:
-    """Compute a rule-sized DataFrame once: checkpoint it to the shared checkpoint
-    folder (cutting its lineage) and read it as one partition, so windows and joins
-    over rule-sized frames need no shuffle. Its row count is kept for the broadcast
-    size check; a frame over ``max_rows`` keeps its partitions."""
-    from ..session import work_dir
-
-    work_dir(df.sparkSession)
-    cp = df.checkpoint(eager=True)
-    n = cp.count()
-    out = cp.coalesce(1) if n <= max_rows else cp
-    setattr(out, _ROWS, n)
-    return out
-
-
-def known_rows(df: DataFrame) -> int | None:
-    """Row count of a frame made by ``materialize_small``, if known."""
-    return getattr(df, _ROWS, None)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_RULE_ROWS) -> DataFrame:
-    """Broadcast a rule-sized DataFrame after checking that it is rule-sized."""
-    n = known_rows(df)
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+from .sizing import _ROWS, BROADCAST_RULE_ROWS, broadcast_if_small, known_rows
 
 
 def _rule_side(rules: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from ..operators import changelog as L
 from ..operators import lifecycle as T
 from ..operators import routing as R
 from ..operators import rules as Q
+from ..operators.sizing import materialize_small
 from ..sources.rules import rule_preload, rule_rows
 
 
@@ -58,12 +59,12 @@ class SyncLog:
     @cached_property
     def preload(self) -> DataFrame:
         if self._preload is not None:
-            return R.materialize_small(self._preload)
-        return R.materialize_small(rule_preload(self.rule_table))
+            return materialize_small(self._preload)
+        return materialize_small(rule_preload(self.rule_table))
 
     @cached_property
     def rule_log(self) -> DataFrame:
-        return R.materialize_small(Q.rule_change_log(self.rule_messages))
+        return materialize_small(Q.rule_change_log(self.rule_messages))
 
     @cached_property
     def touches(self) -> DataFrame:
@@ -71,7 +72,7 @@ class SyncLog:
 
     @cached_property
     def versions(self) -> DataFrame:
-        return R.materialize_small(Q.rule_versions(self.touches))
+        return materialize_small(Q.rule_versions(self.touches))
 
     @cached_property
     def checked_versions(self) -> DataFrame:
@@ -86,11 +87,11 @@ class SyncLog:
         """Tables holding stored cells (one row per table, so rule-sized)."""
         if self.dim_cells is None:
             return self.rule_log.sparkSession.createDataFrame([], "sink_table string")
-        return R.materialize_small(self.dim_cells.select("sink_table").distinct())
+        return materialize_small(self.dim_cells.select("sink_table").distinct())
 
     @cached_property
     def table_events(self) -> DataFrame:
-        return R.materialize_small(T.table_events(self.rule_log, self.preload, self.base_tables, self.versions))
+        return materialize_small(T.table_events(self.rule_log, self.preload, self.base_tables, self.versions))
 
     @cached_property
     def last_drops(self) -> DataFrame:

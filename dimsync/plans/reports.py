@@ -16,7 +16,8 @@ from ..functions.json_text import decode_envelope
 from ..operators import cells as C
 from ..operators import lifecycle as T
 from ..operators.changelog import payload_text
-from ..operators.routing import broadcast_if_small, pruned_image
+from ..operators.routing import pruned_image
+from ..operators.sizing import broadcast_if_small
 from .replay import SyncLog
 
 
@@ -69,7 +70,7 @@ def _wiped_rows(log: SyncLog) -> DataFrame:
 
 def rows_lost_in_drops(log: SyncLog) -> DataFrame:
     drops = log.table_events.where((F.col("action") == T.DROP) & F.col("existed")).select("seq", "sink_table")
-    return _wiped_rows(log).join(F.broadcast(drops), ["seq", "sink_table"], "left_semi")
+    return _wiped_rows(log).join(broadcast_if_small(drops), ["seq", "sink_table"], "left_semi")
 
 
 def _rows_removed(log: SyncLog) -> DataFrame:
@@ -149,7 +150,7 @@ def _row_deletes(log: SyncLog) -> DataFrame:
 def _surviving_puts(log: SyncLog) -> DataFrame:
     """Put cells later than the last delete of their row and not before the last drop."""
     puts = _put_records(log)
-    drops = F.broadcast(log.last_drops.withColumnRenamed("sink_table", "_dt"))
+    drops = broadcast_if_small(log.last_drops.withColumnRenamed("sink_table", "_dt"))
     puts = puts.join(drops, F.col("sink_table") == F.col("_dt"), "left").where(
         F.col("drop_seq").isNull() | (F.col("seq") >= F.col("drop_seq"))
     ).drop("_dt", "drop_seq")
@@ -172,7 +173,7 @@ def delete_dimension_rows(log: SyncLog) -> DataFrame:
     dd = top.groupBy("sink_table", "row_key").agg(
         F.max("seq").alias("d1"), F.min(F.when(F.col("_rn") == 2, F.col("seq"))).alias("d2")
     )
-    drops = F.broadcast(log.last_drops.withColumnRenamed("sink_table", "_dt"))
+    drops = broadcast_if_small(log.last_drops.withColumnRenamed("sink_table", "_dt"))
     out = dd.join(puts, ["sink_table", "row_key"], "inner").join(drops, F.col("sink_table") == F.col("_dt"), "left")
     drop = F.coalesce(F.col("drop_seq"), F.lit(BASE_SEQ))
     keep = (
@@ -185,7 +186,7 @@ def delete_dimension_rows(log: SyncLog) -> DataFrame:
 def blanked_cells(log: SyncLog) -> DataFrame:
     log.require_valid_rules()
     puts = _put_records(log)
-    drops = F.broadcast(log.last_drops.withColumnRenamed("sink_table", "_dt"))
+    drops = broadcast_if_small(log.last_drops.withColumnRenamed("sink_table", "_dt"))
     puts = puts.join(drops, F.col("sink_table") == F.col("_dt"), "left").where(
         F.col("drop_seq").isNull() | (F.col("seq") >= F.col("drop_seq"))
     )
