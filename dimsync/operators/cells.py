@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.columns import BASE_SEQ, is_delete
-from .sizing import broadcast_if_small
+from .sizing import bounded, broadcast_if_small
 
 CELL_KEY = ["sink_table", "row_key", "family", "qualifier"]
 
@@ -79,7 +79,7 @@ def after_drops(records: DataFrame, drops: DataFrame | None) -> DataFrame:
     """Keep records not earlier than their table's last drop (``drops``: sink_table, drop_seq)."""
     if drops is None:
         return records
-    d = broadcast_if_small(drops.select(F.col("sink_table").alias("_dt"), F.col("drop_seq")))
+    d = broadcast_if_small(bounded(drops.select(F.col("sink_table").alias("_dt"), F.col("drop_seq")), drops))
     return (
         records.join(d, F.col("sink_table") == F.col("_dt"), "left")
         .where(F.col("drop_seq").isNull() | (F.col("seq") >= F.col("drop_seq")))
@@ -109,7 +109,7 @@ def surviving_cells(reduced: DataFrame, extra_keys: tuple[str, ...] = ()) -> Dat
 def with_epochs(records: DataFrame, drop_lists: DataFrame) -> DataFrame:
     """Number each record's table epoch: how many drops of its table lie at or before
     its seq. Epoch k ends at the (k+1)-th drop; the last epoch is the live table."""
-    d = broadcast_if_small(drop_lists.select(F.col("sink_table").alias("_dt"), "drops"))
+    d = broadcast_if_small(bounded(drop_lists.select(F.col("sink_table").alias("_dt"), "drops"), drop_lists))
     return (
         records.join(d, F.col("sink_table") == F.col("_dt"), "left")
         .withColumn("epoch", F.coalesce(F.size(F.filter(F.col("drops"), lambda x: x <= F.col("seq"))), F.lit(0)))

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from ..functions.columns import family_items, has_nonempty, seq_rank
 from .rules import _fail
-from .sizing import broadcast_if_small
+from .sizing import bounded, broadcast_if_small
 
 CREATE, DROP = "create", "drop"
 
@@ -60,9 +60,9 @@ def _named_just_before(events: DataFrame, versions: DataFrame) -> DataFrame:
 
     Just before (s, 0) a version counts when valid_from < s <= valid_to; just before
     (s, 1) the removal at s has happened, so valid_to must lie after s."""
-    v = versions.select(
+    v = bounded(versions.select(
         F.col("sink_table").alias("_vt"), F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vto")
-    )
+    ), versions)
     s = F.col("seq")
     after_from = F.col("_vf").isNull() | (F.col("_vf") < s)
     before_to = F.col("_vto").isNull() | F.when(F.col("step") == 0, F.col("_vto") >= s).otherwise(F.col("_vto") > s)
@@ -81,7 +81,7 @@ def table_events(rule_log: DataFrame, preload: DataFrame | None, base_tables: Da
     w = Window.partitionBy("sink_table").orderBy(seq_rank(F.col("seq")), F.col("step"))
     events = events.withColumn("_prev", F.lag("action").over(w))
     named = _named_just_before(events.select("seq", "step", "sink_table"), versions)
-    base = base_tables.select(F.col("sink_table").alias("_bt")).distinct()
+    base = bounded(base_tables.select(F.col("sink_table").alias("_bt")).distinct(), base_tables)
     out = (
         events.join(named, ["seq", "step", "sink_table"], "left")
         .join(broadcast_if_small(base), F.col("sink_table") == F.col("_bt"), "left")

@@ -33,10 +33,19 @@ def materialize_small(df: DataFrame, max_rows: int = BROADCAST_RULE_ROWS) -> Dat
 
 
 def known_rows(df: DataFrame) -> int | None:
-    """Row count of a frame made by ``materialize_small``, if known."""
+    """Known bound on the rows of a frame (from ``materialize_small`` or ``bounded``)."""
     return getattr(df, _ROWS, None)
 
 
+def bounded(df: DataFrame, *parents: DataFrame) -> DataFrame:
+    """Mark ``df`` as having at most the rows of its parents together; a frame made by
+    filtering, projecting or grouping rule-sized frames stays rule-sized."""
+    bounds = [known_rows(p) for p in parents]
+    if bounds and all(b is not None for b in bounds):
+        setattr(df, _ROWS, sum(bounds))
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_RULE_ROWS) -> DataFrame:
     """Broadcast a rule-sized DataFrame after checking that it is rule-sized."""
     n = known_rows(df)

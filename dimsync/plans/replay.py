@@ -18,7 +18,7 @@ from ..operators import changelog as L
 from ..operators import lifecycle as T
 from ..operators import routing as R
 from ..operators import rules as Q
-from ..operators.sizing import materialize_small
+from ..operators.sizing import bounded, materialize_small
 from ..sources.rules import rule_preload, rule_rows
 
 
@@ -95,11 +95,16 @@ class SyncLog:
 
     @cached_property
     def last_drops(self) -> DataFrame:
-        return T.last_drops(self.table_events)
+        return bounded(T.last_drops(self.table_events), self.table_events)
+
+    @cached_property
+    def drop_lists(self) -> DataFrame:
+        return bounded(T.drop_lists(self.table_events), self.table_events)
 
     @cached_property
     def live_tables(self) -> DataFrame:
-        return T.live_tables(self.table_events, self.base_tables, self.versions)
+        return bounded(T.live_tables(self.table_events, self.base_tables, self.versions),
+                       self.table_events, self.base_tables)
 
     # ---- row path ----------------------------------------------------------
     @cached_property

@@ -17,7 +17,7 @@ from ..operators import cells as C
 from ..operators import lifecycle as T
 from ..operators.changelog import payload_text
 from ..operators.routing import pruned_image
-from ..operators.sizing import broadcast_if_small
+from ..operators.sizing import bounded, broadcast_if_small
 from .replay import SyncLog
 
 
@@ -57,7 +57,7 @@ def _all_records(log: SyncLog) -> DataFrame:
 
 
 def _epoch_cells(log: SyncLog) -> DataFrame:
-    return C.cells_per_epoch(_all_records(log), T.drop_lists(log.table_events))
+    return C.cells_per_epoch(_all_records(log), log.drop_lists)
 
 
 def _wiped_rows(log: SyncLog) -> DataFrame:
@@ -150,7 +150,7 @@ def _row_deletes(log: SyncLog) -> DataFrame:
 def _surviving_puts(log: SyncLog) -> DataFrame:
     """Put cells later than the last delete of their row and not before the last drop."""
     puts = _put_records(log)
-    drops = broadcast_if_small(log.last_drops.withColumnRenamed("sink_table", "_dt"))
+    drops = broadcast_if_small(bounded(log.last_drops.withColumnRenamed("sink_table", "_dt"), log.last_drops))
     puts = puts.join(drops, F.col("sink_table") == F.col("_dt"), "left").where(
         F.col("drop_seq").isNull() | (F.col("seq") >= F.col("drop_seq"))
     ).drop("_dt", "drop_seq")
@@ -173,7 +173,7 @@ def delete_dimension_rows(log: SyncLog) -> DataFrame:
     dd = top.groupBy("sink_table", "row_key").agg(
         F.max("seq").alias("d1"), F.min(F.when(F.col("_rn") == 2, F.col("seq"))).alias("d2")
     )
-    drops = broadcast_if_small(log.last_drops.withColumnRenamed("sink_table", "_dt"))
+    drops = broadcast_if_small(bounded(log.last_drops.withColumnRenamed("sink_table", "_dt"), log.last_drops))
     out = dd.join(puts, ["sink_table", "row_key"], "inner").join(drops, F.col("sink_table") == F.col("_dt"), "left")
     drop = F.coalesce(F.col("drop_seq"), F.lit(BASE_SEQ))
     keep = (
@@ -186,7 +186,7 @@ def delete_dimension_rows(log: SyncLog) -> DataFrame:
 def blanked_cells(log: SyncLog) -> DataFrame:
     log.require_valid_rules()
     puts = _put_records(log)
-    drops = broadcast_if_small(log.last_drops.withColumnRenamed("sink_table", "_dt"))
+    drops = broadcast_if_small(bounded(log.last_drops.withColumnRenamed("sink_table", "_dt"), log.last_drops))
     puts = puts.join(drops, F.col("sink_table") == F.col("_dt"), "left").where(
         F.col("drop_seq").isNull() | (F.col("seq") >= F.col("drop_seq"))
     )
