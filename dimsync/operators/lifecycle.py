@@ -58,14 +58,21 @@ def _raw_events(rule_log: DataFrame, preload: DataFrame | None) -> DataFrame:
 def _named_just_before(events: DataFrame, versions: DataFrame) -> DataFrame:
     """Per event, whether some rule in force just before it names its table.
 
-    Just before (s, 0) a version counts when valid_from < s <= valid_to; just before
-    (s, 1) the removal at s has happened, so valid_to must lie after s."""
+    An event half is (s, step): a removal half is step 0, a set half step 1. A version
+    is in force just before (s, step) when it was set before s and the touch that ends
+    it, (valid_to, valid_to_step), does not come before (s, step): a version removed by
+    the delete half of an update is gone before its create half, while one replaced by
+    the set half is still in force then."""
     v = bounded(versions.select(
-        F.col("sink_table").alias("_vt"), F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vto")
+        F.col("sink_table").alias("_vt"), F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vto"),
+        F.col("valid_to_step").alias("_vts"),
     ), versions)
     s = F.col("seq")
     after_from = F.col("_vf").isNull() | (F.col("_vf") < s)
-    before_to = F.col("_vto").isNull() | F.when(F.col("step") == 0, F.col("_vto") >= s).otherwise(F.col("_vto") > s)
+    before_to = (
+        F.col("_vto").isNull() | (F.col("_vto") > s)
+        | ((F.col("_vto") == s) & (F.col("_vts") >= F.col("step")))
+    )
     joined = events.join(
         broadcast_if_small(v), (F.col("sink_table") == F.col("_vt")) & s.isNotNull() & after_from & before_to, "left"
     )
@@ -108,15 +115,22 @@ def drop_lists(events: DataFrame) -> DataFrame:
     )
 
 
+def latest_families(events: DataFrame) -> DataFrame:
+    """(sink_table, families) of every table's latest create."""
+    order = F.struct(seq_rank(F.col("seq")).alias("r"), F.col("step").alias("s"))
+    return (
+        events.where(F.col("action") == CREATE).groupBy("sink_table")
+        .agg(F.max_by("families", order).alias("families"))
+    )
+
+
 def live_tables(events: DataFrame, base_tables: DataFrame, versions: DataFrame) -> DataFrame:
     """Tables existing after all events, with the families of their latest create
     (null if never created)."""
     base = base_tables.select("sink_table").distinct()
     order = F.struct(seq_rank(F.col("seq")).alias("r"), F.col("step").alias("s"))
-    last = events.groupBy("sink_table").agg(
-        F.max_by("action", order).alias("last_action"),
-        F.max_by(F.when(F.col("action") == CREATE, F.col("families")),
-                 F.when(F.col("action") == CREATE, order)).alias("families"),
+    last = events.groupBy("sink_table").agg(F.max_by("action", order).alias("last_action")).join(
+        latest_families(events), "sink_table", "left",
     )
     named_at_end = versions.where(F.col("valid_to").isNull()).select("sink_table").distinct() \
         .withColumn("named", F.lit(True))

@@ -115,12 +115,15 @@ def _touch_order() -> Window:
 def rule_versions(touches: DataFrame) -> DataFrame:
     """Validity range of every rule version: valid_from is the setting seq (null for
     a preloaded rule), valid_to the seq of the next touch of that source table (null
-    if none). A row at s uses the version with valid_from <= s < valid_to."""
+    if none). A row at s uses the version with valid_from <= s < valid_to.
+    ``valid_to_step`` tells whether that next touch is a removal (0) or a set (1), which
+    orders it against the two halves of one rule event."""
     w = _touch_order()
     return (
         touches.withColumn("valid_to", F.lead("seq").over(w))
+        .withColumn("valid_to_step", F.lead("step").over(w))
         .where(F.col("kind") == SET)
-        .select(F.col("seq").alias("valid_from"), "valid_to", *RULE_FIELDS, "kind")
+        .select(F.col("seq").alias("valid_from"), "valid_to", *RULE_FIELDS, "kind", "valid_to_step")
     )
 
 

@@ -108,11 +108,10 @@ def live_dimension_tables(log: SyncLog) -> DataFrame:
     feeders = log.rules_at_end.groupBy("sink_table").agg(
         F.array_sort(F.collect_set("source_table")).alias("source_tables")
     )
-    tables = log.live_tables.unionByName(
-        sizes.select("sink_table", F.lit(None).cast("array<string>").alias("families"))
-    ).groupBy("sink_table").agg(F.first("families", ignorenulls=True).alias("families"))
+    tables = log.live_tables.select("sink_table").unionByName(sizes.select("sink_table")).distinct()
     return (
-        tables.join(sizes, "sink_table", "left").join(feeders, "sink_table", "left")
+        tables.join(T.latest_families(log.table_events), "sink_table", "left")
+        .join(sizes, "sink_table", "left").join(feeders, "sink_table", "left")
         .select(
             "sink_table", "families",
             F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),

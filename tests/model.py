@@ -52,9 +52,16 @@ class Model:
         self.cells = {}
         for t, k, f, q, v in dim_cells:
             self.cells.setdefault(t, {}).setdefault(k, {})[(f, q)] = v
-        self.live = set(self.cells)
-        for r in self.rules.values():
-            self.live.add(r["sink_table"])
+        self.created = set(self.cells)   # tables whose last lifecycle event is a create
+        self.families = {}
+        self.events = []                 # (seq, step, action, sink_table, existed)
+        pre = {}
+        for src in sorted(self.rules):
+            pre.setdefault(self.rules[src]["sink_table"], self.rules[src]["sink_family"])
+        preloaded, self.rules = self.rules, {}
+        for table, fam in pre.items():
+            self._create(None, 1, table, fam)
+        self.rules = preloaded
         self.outcomes = {}
         self.rejects = {}
         self.wiped = []        # (drop seq, table, row_key, n_cells) for rows a drop removes
@@ -72,32 +79,42 @@ class Model:
             else:
                 self._row(seq, payload)
 
+    def is_live(self, table):
+        return table in self.created or any(r["sink_table"] == table for r in self.rules.values())
+
+    def _create(self, seq, step, table, family):
+        if table is None:
+            return
+        self.events.append((seq, step, "create", table, self.is_live(table)))
+        self.created.add(table)
+        self.families[table] = family.split(",") if family is not None else None
+
     def _drop(self, table, seq):
         if table is None:
             return
+        self.events.append((seq, 0, "drop", table, self.is_live(table)))
+        self.created.discard(table)
         for k, cells in self.cells.get(table, {}).items():
             if cells:
                 self.wiped.append((seq, table, k, len(cells)))
         self.deleted = {rk: s for rk, s in self.deleted.items() if rk[0] != table}
         self.blanked = {c: b for c, b in self.blanked.items() if c[0] != table}
         self.cells.pop(table, None)
-        named = any(r["sink_table"] == table for r in self.rules.values())
-        if not named:
-            self.live.discard(table)
 
     def _rule(self, ev):
         seq, op, before, after, chosen = ev
         if op in ("r", "c"):
-            self.live.add(after["sink_table"])
+            self._create(seq, 1, after["sink_table"], after.get("sink_family"))
             self.rules[after["source_table"]] = {f: after.get(f) for f in FIELDS}
         elif op == "d":
-            self.rules.pop(before["source_table"], None)
+            # The drop happens with the rule still in the map, then the rule goes.
             self._drop(before["sink_table"], seq)
+            self.rules.pop(before["source_table"], None)
         else:
             if before is not None:
-                self.rules.pop(before["source_table"], None)
                 self._drop(before["sink_table"], seq)
-            self.live.add(after["sink_table"])
+                self.rules.pop(before["source_table"], None)
+            self._create(seq, 1, after["sink_table"], after.get("sink_family"))
             self.rules[after["source_table"]] = {f: after.get(f) for f in FIELDS}
 
     def _row(self, seq, value):
@@ -129,7 +146,6 @@ class Model:
             self.rejects[seq] = ("missing_row_key", text)
             return
         table = rule["sink_table"]
-        self.live.add(table)
         if typ == "delete":
             self.outcomes[seq] = ("delete", None)
             removed = self.cells.get(table, {}).pop(key, None)
@@ -162,5 +178,11 @@ class Model:
             for (f, q), v in cells.items()
         )
 
+    def live_tables(self):
+        """(sink_table, families) of the tables that exist at the end."""
+        tables = {t for t in set(self.created) | set(self.families) | set(self.cells) if self.is_live(t)}
+        tables |= {t for t, rows in self.cells.items() if any(rows.values())}
+        return sorted((t, self.families.get(t)) for t in tables)
+
     def rule_rows(self):
         return sorted(tuple(r[f] for f in FIELDS) for r in self.rules.values())

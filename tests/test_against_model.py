@@ -68,6 +68,21 @@ def test_blanked_cells_match_model(spark, small):
     assert _rows(jobs.blanked_cells(spark, root)) == want
 
 
+def test_lifecycle_matches_model(spark, small):
+    root, model = small
+    got = sorted((tuple(r[:4]) + (r[5],) for r in jobs.table_lifecycle_events(spark, root).collect()),
+                 key=lambda x: (x[0] is not None, x[0] or 0, x[1], x[3]))
+    want = sorted(((e[0], e[1], e[2], e[3], e[4]) for e in model.events),
+                  key=lambda x: (x[0] is not None, x[0] or 0, x[1], x[3]))
+    assert got == want
+
+
+def test_live_tables_match_model(spark, small):
+    root, model = small
+    got = sorted((r.sink_table, r.families) for r in jobs.live_dimension_tables(spark, root).collect())
+    assert got == model.live_tables()
+
+
 def test_stream_equals_batch(spark, small):
     root, model = small
     assert _rows(jobs.dimension_sync_stream(spark, root)) == model.cell_rows()

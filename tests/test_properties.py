@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dimsync.plans import reports as P
 from dimsync.plans.replay import SyncLog
 
 from .model import Model
@@ -65,7 +66,7 @@ def logs(draw):
     return rows, rules, [tuple(r.values()) for r in preload], cells
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 @given(logs())
 def test_random_logs_match_model(spark, log_parts):
     rows, rules, preload, cells = log_parts
@@ -75,3 +76,10 @@ def test_random_logs_match_model(spark, log_parts):
     model = Model([(s, p.encode()) for s, p in rows], [tuple(r) + (None,) for r in preload], rules, cells)
     got = sorted(tuple(r) for r in shuffled.final_cells.collect())
     assert got == model.cell_rows()
+    def order(x):
+        return (x[0] is not None, x[0] or 0, x[1], x[3])
+
+    events = sorted((tuple(r[:4]) + (r[5],) for r in shuffled.table_events.collect()), key=order)
+    assert events == sorted(model.events, key=order)
+    live = sorted((r.sink_table, r.families) for r in P.live_dimension_tables(shuffled).collect())
+    assert live == model.live_tables()
