@@ -28,3 +28,13 @@ def test_parquet_scan_reads_only_needed_columns(spark, data_dir):
     log = jobs.load(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(log.final_cells_fast())
     assert "ReadSchema: struct<seq:bigint,value:binary>" in plan
+
+
+def test_top_two_per_cell_is_limited_before_the_shuffle(spark, data_dir):
+    from dimsync.plans import reports as P
+
+    log = jobs.load(spark, os.path.join(data_dir, "sf0.001"))
+    df = P.blanked_cells(log)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
