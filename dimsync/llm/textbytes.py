@@ -136,6 +136,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def text_groups(texts: pa.Array, size: int = 2 * SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive texts of about ``size`` bytes together, to bound what is made of them."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
+    i = 0
+    while i < len(texts):
+        j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + size, "right")))
+        yield texts[i:j]
+        i = j
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts of about ``size`` bytes together: the first one's index, their
     bytes, and where each begins."""
