@@ -117,15 +117,16 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
-    """The words of texts that lie one after another in ``data``."""
-    inside = word_bytes[data]
-    before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
-    before[1:], after[:-1] = inside[:-1], inside[1:]
+    """The words of texts that lie one after another in ``data``: the longest runs of bytes of
+    one class, but for class 0. ``word_bytes`` has the class of each byte."""
+    kind = word_bytes[data]
+    before, after = np.zeros_like(kind), np.zeros_like(kind)
+    before[1:], after[:-1] = kind[:-1], kind[1:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
-    before[edges] = False
-    after[edges - 1] = False
-    starts = np.flatnonzero(inside & ~before)
-    return Words(data, offsets, starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, offsets))
+    before[edges] = 0
+    after[edges - 1] = 0
+    starts = np.flatnonzero((kind != 0) & (kind != before))
+    return Words(data, offsets, starts, np.flatnonzero((kind != 0) & (kind != after)) + 1, np.searchsorted(starts, offsets))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
