@@ -8,7 +8,7 @@ character apart. A null text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -72,6 +72,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def byte_hashes(data: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> Callable[..., np.ndarray]:
+    """A function that hashes the strings of given lengths from given places, in constant time each."""
+    powers, inverses = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * powers[: len(data)], out=sums[1:])
+    return lambda starts, lengths: mix((sums[starts + lengths] - sums[starts]) * inverses[starts])
+
+
 @dataclass
 class Words:
     """The words of some consecutive texts: ``first[i]:first[i + 1]`` are those of text i."""
@@ -92,10 +100,7 @@ class Words:
 
     def hashes(self, fold: bool = True) -> np.ndarray:
         """A 64-bit hash of each word; with ``fold``, A-Z counts as a-z."""
-        powers, inverses = _power_tables(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_FOLDED if fold else _BYTE_VALUES)[self.data] * powers[: len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * inverses[self.starts])
+        return byte_hashes(self.data, _FOLDED if fold else _BYTE_VALUES)(self.starts, self.ends - self.starts)
 
     def grams(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Each n consecutive words of one text: its first word's index, and its hash."""
@@ -166,15 +171,6 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The union of spans sorted by start; spans that touch become one."""
-    if not len(starts):
-        return starts, ends
-    reach = np.maximum.accumulate(ends)
-    new = np.concatenate([[True], starts[1:] > reach[:-1]])
-    return starts[new], reach[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(starts) - 1]])]
-
-
 def lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """An Arrow list column from flat values and the length of each list."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values))
