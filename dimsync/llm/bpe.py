@@ -79,14 +79,19 @@ def parts(text: str) -> Iterator[tuple[str, bool]]:
     yield from ((x, False) for x in _between(text, at, len(text)))
 
 
-def _between(text: str, at: int, end: int) -> Iterator[str]:
-    while end - at > PART_CHARS and (cut := _CUT.search(text, at + PART_CHARS, end)):
+def _between(text: str, at: int, end: int, size: int = PART_CHARS) -> Iterator[str]:
+    while end - at > size and (cut := _CUT.search(text, at + size, end)):
         yield text[at : cut.start()]
         at = cut.start()
     if at < end:
         yield text[at:end]
 
 
+def parts_of(text: str, size: int) -> Iterator[str]:
+    """The text in parts of about ``size`` characters that no token reaches across."""
+    return _between(text, 0, len(text), size)
+
+
 class _Numbered(dict):
     """Numbers its keys as they are first asked for."""
 

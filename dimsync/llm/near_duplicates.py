@@ -20,6 +20,7 @@ name a component, unless all of its ids are null.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +39,7 @@ PERCENT = 80
 FREQUENCY_CELLS = 1 << 18
 
 _CELL_SHIFT = np.uint64(46)
-DOCS = "doc_id long, n_shingles long, class long"
+DOCS = "doc_id long, n_shingles long, class long, text_sha256 string"
 CLASSES = "class long, group long, size long, keys array<struct<key: bigint, place: bigint>>, body binary"
 
 
@@ -134,7 +135,9 @@ def links_of(packed: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
 
     def documents(block: blocks.Block) -> pa.RecordBatch:
         rows = [(len(s), int(describe(s)[0]) if len(s) else None) for s in block_sets(block, levels.value)]
-        return pa.RecordBatch.from_arrays([pa.array(block.doc_ids, pa.int64()), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64())], ["doc_id", "n_shingles", "class"])
+        texts = [hashlib.sha256(block.data[a:b]).hexdigest() for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
+        columns = [block.doc_ids, *([r[k] for r in rows] for k in (0, 1)), texts]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(),) * 3 + (pa.string(),), strict=True)], [x.split()[0] for x in DOCS.split(", ")])
 
     def candidates(block: blocks.Block, owned: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
         found = classes(block, owned)
@@ -212,13 +215,26 @@ def similar(one: pa.Array, other: pa.Array) -> pa.Array:
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id linked with it, of every document."""
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id linked with it, of every
+    document; also ``component`` (null without words) and ``text_sha256``."""
     rows, links = links_of(*blocks.pack(docs))
     rows = rows.join(components(links).withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     names = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(names, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.join(names, "component", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """Of each component the document with the smallest id, and all documents without words, as
+    they were."""
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_sha256")
+    kept = find_near_duplicates(docs).where("component is not null").groupBy("component").agg(F.min(rank).alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("__id"), F.col("first.text_sha256").alias("__sha"))
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    keyed = docs.where(has_words).withColumn("__own", F.sha2(F.col("text").cast("binary"), 256))
+    one = keyed.join(kept, (F.col("__own") == F.col("__sha")) & F.col("doc_id").eqNullSafe(F.col("__id"))).dropDuplicates(["doc_id", "__own"])
+    return one.select(*docs.columns).union(docs.where(~has_words))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the component of near duplicates that it is in."""
-    return find_near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    return find_near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).select("doc_id", "n_shingles", "component_id")
