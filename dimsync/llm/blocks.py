@@ -28,9 +28,12 @@ from .textbytes import text_bytes
 #: Text (bytes) of a block; a longer document is a block of its own.
 BLOCK_BYTES = 6_000_000
 
-#: Text (bytes) for which there is one shard, and one bucket of blocks.
+#: Text (bytes) for which there is one shard.
 SHARD_BYTES = 16_000_000
 
+#: Most buckets of blocks, as Spark allows by default.
+MAX_BUCKETS = 100_000
+
 BLOCK = "block long, doc_ids array<long>, flags array<boolean>, ends array<long>, text binary"
 
 
@@ -86,8 +89,10 @@ def pack(docs: DataFrame, flag: Column | None = None) -> tuple[DataFrame, int]:
     source = docs.select("doc_id", "text", (F.lit(False) if flag is None else flag).alias("flag"))
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
+    # With fewer buckets than shuffle partitions, Spark would deal the blocks out again for each join.
+    buckets = min(MAX_BUCKETS, max(shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     name = f"blocks_{uuid.uuid4().hex}"
-    source.mapInArrow(write, BLOCK).write.bucketBy(shards, "block").option("path", run_folder(spark, "blocks")).option("compression", "none").saveAsTable(name)
+    source.mapInArrow(write, BLOCK).repartition(buckets, "block").write.bucketBy(buckets, "block").option("path", run_folder(spark, "blocks")).option("compression", "none").saveAsTable(name)
     blocks = spark.table(name)
     blocks.schema  # resolved now, so the name is no longer needed; the files stay
     spark.sql(f"DROP TABLE {name}")
