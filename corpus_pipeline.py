@@ -8,6 +8,7 @@ written as Parquet before the next one reads it, so a lost executor costs one st
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimsync.llm import bpe, decontaminate, near_duplicates, quality_classifier, repeated_passages
 from dimsync.session import run_folder
@@ -25,7 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages that an earlier document has."""
-    return repeated_passages.cut_repeats(docs)
+    return repeated_passages.cut_repeats(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
