@@ -19,7 +19,7 @@ RULE_FIELDS = ("source_table", "sink_table", "sink_family", "sink_columns", "sin
 def column_items(sink_columns: Column) -> Column:
     """The rule's column list: trailing commas removed, split at every comma,
     items untrimmed and case-sensitive, each item once (first occurrence order)."""
-    stripped = F.regexp_replace(sink_columns, ",+$", "")
+    stripped = F.regexp_replace(sink_columns, r",+\z", "")
     return F.array_distinct(F.split(stripped, ",", -1))
 
 
@@ -58,4 +58,4 @@ def in_force(valid_from: Column, valid_to: Column, seq: Column) -> Column:
 
 def safe_table_name(name: Column) -> Column:
     """Sink table names are path and catalog names: ASCII letters, digits, underscores."""
-    return F.coalesce(name.rlike("^[A-Za-z0-9_]+$"), F.lit(False))
+    return F.coalesce(name.rlike(r"^[A-Za-z0-9_]+\z"), F.lit(False))

@@ -42,6 +42,15 @@ class _Number(str):
     """A JSON number token, kept as written."""
 
 
+class _Text:
+    """A piece of JSON text that is ready to be written."""
+
+    __slots__ = ("text",)
+
+    def __init__(self, text: str):
+        self.text = text
+
+
 def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
@@ -70,21 +79,27 @@ def parse(text: str | None, decoder: json.JSONDecoder | None = None):
 
 
 def _compact(value) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(
-            json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value.items()
-        ) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(_compact(v) for v in value) + "]"
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    return "null"
+    """Compact JSON text of a parsed value. What is still to be written waits on a stack, so
+    nesting may be as deep as the parser allows."""
+    out: list[str] = []
+    waiting: list = [value]
+    while waiting:
+        value = waiting.pop()
+        if isinstance(value, _Text):
+            out.append(value.text)
+        elif isinstance(value, dict):
+            parts = [x for k, v in value.items() for x in (_Text("," + json.dumps(k, ensure_ascii=False) + ":"), v)]
+            if parts:
+                parts[0] = _Text(parts[0].text[1:])
+            waiting += reversed([_Text("{"), *parts, _Text("}")])
+        elif isinstance(value, list):
+            parts = [x for v in value for x in (_Text(","), v)][1:]
+            waiting += reversed([_Text("["), *parts, _Text("]")])
+        elif isinstance(value, _Number):
+            out.append(str(value))
+        else:
+            out.append(json.dumps(value, ensure_ascii=False))
+    return "".join(out)
 
 
 def value_text(value) -> str | None:
@@ -125,7 +140,10 @@ def number_as_long(value) -> int | None:
     if not isinstance(value, _Number):
         return None
     try:
-        n = int(Decimal(value))
+        number = Decimal(value)
+        if number and number.adjusted() > 19:  # far out of range; writing it out could take forever
+            return None
+        n = int(number)
     except (InvalidOperation, ValueError, OverflowError):
         return None
     if n < _INT64_MIN or n > _INT64_MAX:

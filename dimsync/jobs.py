@@ -70,15 +70,6 @@ def dimension_sync_stream(spark: SparkSession, root: str) -> DataFrame:
     return ST.read_view(spark, out)
 
 
-def dimension_sync_resume(spark: SparkSession, root: str) -> DataFrame:
-    """The stream stopped after its first micro-batch and restarted from its
-    checkpoint; ends with the cells of one uninterrupted run."""
-    out = run_folder(spark, "dimension_sync_resume")
-    ST.run_stream_to_end(spark, root, out, stop_after_batches=1)
-    ST.run_stream_to_end(spark, root, out)
-    return ST.read_view(spark, out)
-
-
 def route_and_print(spark: SparkSession, root: str) -> DataFrame:
     """Apply table creates and drops but no row writes; print and return each routed change."""
     log = load(spark, root)
@@ -158,6 +149,7 @@ def create_dimension_table(spark: SparkSession, root: str) -> DataFrame:
     log = load(spark, root)
     out = run_folder(spark, "create_dimension_table")
     store.write_tables(log.live_tables, out)
+    store.write_cells(read_table(spark, root, "dim_cells").limit(0), out)
     return log.table_events.where(F.col("action") == T.CREATE).select(
         "seq", "step", "sink_table", "families", "existed"
     )

@@ -52,7 +52,10 @@ def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    # From the files' number and size: asking for the partitions would run a shuffle before them.
+    split = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if max(len(df.inputFiles()), size // split) < cores:
         return df.repartition(cores)
     return df
 

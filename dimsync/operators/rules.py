@@ -25,6 +25,7 @@ from ..functions.columns import (
     safe_table_name,
     seq_rank,
 )
+from ..functions.json_text import decode_envelope
 
 SET, REMOVE = "set", "remove"
 
@@ -38,8 +39,9 @@ RULE_EVENT_SCHEMA = f"struct<op:string,before:{RULE_STRUCT},after:{RULE_STRUCT}>
 
 
 def _event_keys(value: Column) -> Column:
-    """Top-level keys of a JSON object; null when the text is not one JSON object."""
-    return F.json_object_keys(value)
+    """Top-level keys of a JSON object; null when the text is not one JSON object, or has
+    more text after it (which the JVM's JSON reader would overlook)."""
+    return F.when(decode_envelope(value)["is_object"], F.json_object_keys(value))
 
 
 def rule_cdc_source(rule_messages: DataFrame) -> DataFrame:
@@ -172,7 +174,7 @@ def rule_validation(rule_rows_all: DataFrame, rule_log: DataFrame) -> DataFrame:
         ("empty_row_key", F.coalesce(F.col("sink_row_key") == "", F.lit(True))),
         ("bad_sink_table", ~safe_table_name(F.col("sink_table"))),
         ("key_not_listed", ~F.coalesce(F.array_contains(items, F.col("sink_row_key")), F.lit(False))),
-        ("padded_column", F.coalesce(F.exists(items, lambda x: (F.length(x) == 0) | x.rlike(r"^\s|\s$")), F.lit(False))),
+        ("padded_column", F.coalesce(F.exists(items, lambda x: (F.length(x) == 0) | x.rlike(r"^\s|\s\z")), F.lit(False))),
     ]
     problems = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda p: p.isNotNull()

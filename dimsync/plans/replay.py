@@ -169,17 +169,16 @@ class SyncLog:
     def final_cells_ranked(self) -> DataFrame:
         """Cells at the end with the seq of the winning put (``BASE_SEQ`` for stored cells)."""
         self.require_valid_rules()
-        return C.apply_changes(self.dim_cells, self.change_records(), self.last_drops)
+        return C.apply_changes(self.dim_cells, self.all_records, self.last_drops)
 
     @cached_property
-    def final_cells(self) -> DataFrame:
-        return self.final_cells_ranked.select(*C.CELL_KEY, "value")
-
-    def final_cells_fast(self) -> DataFrame:
-        """The final cells, reading each message once and skipping the per-seq dedupe:
-        copies share a seq, and every reduction here is idempotent per seq."""
-        self.require_valid_rules()
+    def all_records(self) -> DataFrame:
+        """The records of every message as delivered. Copies share a seq and every reduction
+        of cells gives the same with them, so the payloads need no shuffle to remove them."""
         images = L.select_row_image(L.row_change_log(L.decode_texts(L.drop_empty_messages(self.change_messages))))
         routed = R.annotate_routed(R.route_as_of(images, self.versions))
-        records = C.change_records(routed.where(F.col("reason").isNull()))
-        return C.apply_changes(self.dim_cells, records, self.last_drops).select(*C.CELL_KEY, "value")
+        return C.change_records(routed.where(F.col("reason").isNull()))
+
+    @cached_property
+    def final_cells(self) -> DataFrame:
+        return self.final_cells_ranked.select(*C.CELL_KEY, "value")

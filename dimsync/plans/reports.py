@@ -43,12 +43,6 @@ def change_outcomes(log: SyncLog) -> DataFrame:
     return log.outcomes.select("seq", "outcome", "reason", "table", "sink_table")
 
 
-def reject_quarantine(log: SyncLog) -> DataFrame:
-    return log.rejects
-
-
-# ---- lifecycle reports ------------------------------------------------------
-
 def _all_records(log: SyncLog) -> DataFrame:
     recs = log.change_records()
     if log.dim_cells is not None:
@@ -78,12 +72,13 @@ def _rows_removed(log: SyncLog) -> DataFrame:
 
 
 def drop_dimension_table(log: SyncLog) -> DataFrame:
-    drops = log.table_events.where((F.col("action") == T.DROP)).join(
-        log.rule_log.where(F.col("op") == "d").select("seq"), "seq", "left_semi"
-    )
+    """One row per rule deletion, also of a rule that names no table."""
+    drops = log.table_events.where(F.col("action") == T.DROP).select("seq", "sink_table", "existed")
+    deleted = log.rule_log.where(F.col("op") == "d").select("seq", "sink_table")
     return (
-        drops.join(_rows_removed(log), ["seq", "sink_table"], "left")
-        .select("seq", "sink_table", "existed", F.coalesce("rows_removed", F.lit(0)).cast("bigint").alias("rows_removed"))
+        deleted.join(drops, ["seq", "sink_table"], "left").join(_rows_removed(log), ["seq", "sink_table"], "left")
+        .select("seq", "sink_table", F.coalesce("existed", F.lit(False)).alias("existed"),
+                F.coalesce("rows_removed", F.lit(0)).cast("bigint").alias("rows_removed"))
     )
 
 
@@ -123,6 +118,10 @@ def live_dimension_tables(log: SyncLog) -> DataFrame:
 
 # ---- row and cell reports ---------------------------------------------------
 
+# Parts over which the puts of one row are dealt where they meet its deletes.
+HOT_ROW_PARTS = 16
+
+
 def _put_records(log: SyncLog) -> DataFrame:
     """Applicable puts as cells with ts, plus stored cells (seq BASE_SEQ, no ts)."""
     puts = log.applicable.where(~is_delete(F.col("type")))
@@ -153,9 +152,13 @@ def _surviving_puts(log: SyncLog) -> DataFrame:
     puts = puts.join(drops, F.col("sink_table") == F.col("_dt"), "left").where(
         F.col("drop_seq").isNull() | (F.col("seq") >= F.col("drop_seq"))
     ).drop("_dt", "drop_seq")
-    return puts.join(_row_deletes(log), ["sink_table", "row_key"], "left").where(
+    # A busy row's puts are dealt over several parts for the join, so that what reduces them
+    # afterwards combines before a shuffle of its own.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOT_ROW_PARTS - 1)))
+    puts = puts.withColumn("_part", F.pmod(F.hash("seq", "qualifier"), F.lit(HOT_ROW_PARTS)))
+    return puts.join(_row_deletes(log).withColumn("_part", parts), ["sink_table", "row_key", "_part"], "left").where(
         F.col("del_seq").isNull() | (F.col("seq") > F.col("del_seq"))
-    )
+    ).drop("_part")
 
 
 def upsert_dimension_rows(log: SyncLog) -> DataFrame:
@@ -309,12 +312,15 @@ def dropped_before_rule(log: SyncLog) -> DataFrame:
 
 
 def duplicate_deliveries(log: SyncLog) -> DataFrame:
-    msgs = log.messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
-    groups = msgs.groupBy("value").agg(
+    msgs = log.change_messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
+    digests = msgs.select("seq", F.sha2("value", 256).alias("digest")).distinct()
+    groups = digests.groupBy("digest").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("n_seqs")
     ).where(F.col("n_seqs") >= 2)
+    # Only the first message of each repeated payload is parsed, for its table name.
+    first = msgs.join(groups, msgs["seq"] == groups["first_seq"]).where(F.sha2("value", 256) == F.col("digest"))
     env = decode_envelope(payload_text(F.col("value")))
-    return groups.select("first_seq", "last_seq", "n_seqs", env["table"].alias("table"))
+    return first.select("first_seq", "last_seq", "n_seqs", env["table"].alias("table")).dropDuplicates(["first_seq"])
 
 
 def bootstrap_runs(log: SyncLog) -> DataFrame:

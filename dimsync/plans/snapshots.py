@@ -100,6 +100,25 @@ def fold(spark: SparkSession, snapshot: DataFrame, root: str, batches: list[int]
     return C.apply_changes(snapshot, recs, drops).select(*C.CELL_KEY, "value")
 
 
+def write_state(records: DataFrame, root: str, version: int) -> str:
+    """A snapshot that keeps the position of each cell's put and each row's last delete, so
+    that an old message delivered again changes nothing."""
+    path = snapshot_path(root, version)
+    records.select(*C.RECORD_COLUMNS).write.mode("overwrite").partitionBy("sink_table").parquet(path)
+    return path
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(C.RECORD_DDL).parquet(path).select(*C.RECORD_COLUMNS)
+
+
+def fold_state(spark: SparkSession, state: DataFrame, root: str, batches: list[int]) -> DataFrame:
+    """The state with the given completed batches applied: the latest put of each cell and
+    delete of each row, not earlier than the last drop of their table."""
+    recs, drops = read_batches(spark, root, batches)
+    return C.reduce_records(C.after_drops(state.unionByName(recs), drops))
+
+
 def refresh_all(log: SyncLog, root: str, n_batches: int) -> DataFrame:
     """Cut the log into ``n_batches`` seq ranges; write each batch, fold it into the
     last snapshot, write the next snapshot; return the last one."""

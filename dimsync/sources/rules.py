@@ -36,8 +36,3 @@ def rule_preload(rule_table: DataFrame) -> DataFrame:
         .where(F.col("_n") == 1)
         .drop("_n")
     )
-
-
-def save_preload(preload: DataFrame, path: str) -> None:
-    """Keep the rules loaded at first start, so that a restart routes by the same rules."""
-    preload.write.mode("errorifexists").parquet(path)

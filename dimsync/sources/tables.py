@@ -77,7 +77,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
-
-
-def read_rule_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "rule_snapshot")

@@ -18,7 +18,7 @@ def test_routing_is_a_broadcast_join(spark, data_dir):
 
 def test_cells_combine_before_each_shuffle(spark, data_dir):
     log = jobs.load(spark, os.path.join(data_dir, "sf0.001"))
-    plan = log.final_cells_fast()._jdf.queryExecution().executedPlan().toString()
+    plan = log.final_cells._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan and "partial_max" in plan
     assert "BatchEvalPython" not in plan
     assert "PythonMapInArrow" in plan or "MapInArrow" in plan
@@ -26,7 +26,7 @@ def test_cells_combine_before_each_shuffle(spark, data_dir):
 
 def test_parquet_scan_reads_only_needed_columns(spark, data_dir):
     log = jobs.load(spark, os.path.join(data_dir, "sf0.001"))
-    plan = _plan(log.final_cells_fast())
+    plan = _plan(log.final_cells)
     assert "ReadSchema: struct<seq:bigint,value:binary>" in plan
 
 
