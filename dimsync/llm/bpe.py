@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: Longest part (characters) that is encoded at once, if it can be cut.
 PART_CHARS = 50_000
 
+#: Distinct pieces whose ids a worker keeps; beyond it, it starts anew.
+KEPT_PIECES = 400_000
+
 #: White space and the characters after it; texts may be cut between any two of these.
 _PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
@@ -64,6 +68,10 @@ class Codec:
             ids += (unsplit if is_space else split).encode_ordinary(part)
         return ids
 
+    @cached_property
+    def encode_texts(self) -> PieceEncoder:
+        return PieceEncoder(lambda pieces: list(map(self.encode, pieces)))
+
     def decode(self, ids: list[int]) -> bytes:
         return self._encodings[0].decode_bytes(ids)
 
@@ -100,19 +108,34 @@ class _Numbered(dict):
         return n
 
 
-def encode_batch(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
-    """The ids of each text. Words repeat a great deal, so each distinct piece between two
-    places where texts may be cut is encoded once for the whole batch."""
-    number = _Numbered()
-    pieces = [np.fromiter(map(number.__getitem__, _PIECE.findall(x or "")), np.int32) for x in texts.to_pylist()]
-    ids = [np.array(x, np.int32) for x in encode(list(number))]
-    sizes = np.array([len(x) for x in ids] or [0], np.int64)
-    flat, begins = np.concatenate([np.zeros(0, np.int32), *ids]), np.cumsum(sizes) - sizes
-    order = np.concatenate([np.zeros(0, np.int32), *pieces])
-    counts = np.array([sizes[x].sum() for x in pieces], np.int64)
-    each = sizes[order]
-    taken = np.repeat(begins[order] - (np.cumsum(each) - each), each) + np.arange(each.sum())
-    return lists(flat[taken], counts)
+class PieceEncoder:
+    """Encodes many texts. Words repeat a great deal, so each distinct piece between two places
+    where texts may be cut is encoded once, and its ids are kept for the texts that follow."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        self.encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number = _Numbered()
+        self.flat, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(self._group, text_groups(texts))])
+
+    def _group(self, texts: pa.Array) -> pa.ListArray:
+        if len(self.number) > KEPT_PIECES:
+            self._forget()
+        known = len(self.number)
+        pieces = [np.fromiter(map(self.number.__getitem__, _PIECE.findall(x or "")), np.int32) for x in texts.to_pylist()]
+        new = self.encode(list(islice(self.number, known, None)))
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, new), np.int64, len(new))])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(new), np.int32)])
+        begins = np.cumsum(self.sizes) - self.sizes
+        order = np.concatenate([np.zeros(0, np.int32), *pieces])
+        each = self.sizes[order]
+        taken = np.repeat(begins[order] - (np.cumsum(each) - each), each) + np.arange(each.sum())
+        return lists(self.flat[taken], np.array([self.sizes[x].sum() for x in pieces], np.int64))
 
 
 def read_codec(rank_file: str, pattern: str = PATTERN) -> Codec:
@@ -124,11 +147,7 @@ def encode_column(spark: SparkSession, text: str | Column, codec: Codec) -> Colu
     """The token ids of a text column, as an array."""
     shared = spark.sparkContext.broadcast(codec)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        done = [encode_batch(part, lambda pieces: list(map(shared.value.encode, pieces))) for part in text_groups(texts)]
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *done])
-
-    return F.arrow_udf(encode, "array<int>")(text)
+    return F.arrow_udf(lambda texts: shared.value.encode_texts(texts), "array<int>")(text)
 
 
 def decode_column(spark: SparkSession, ids: str | Column, codec: Codec) -> Column:

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from ..session import run_folder
 from . import storage
-from .bpe import encode_batch
-from .textbytes import text_groups
+from .blocks import squeeze, unsqueeze
+from .bpe import PieceEncoder
 
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1_000_000
@@ -76,8 +76,9 @@ class WordTokenizer:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
-    def encode(self, pieces: list[str]) -> list[list[int]]:
-        return [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    @cached_property
+    def encode_texts(self) -> PieceEncoder:
+        return PieceEncoder(lambda pieces: [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
 def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
@@ -85,10 +86,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(WordTokenizer(f.read()))
 
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(encode_batch(x, shared.value.encode) for x in text_groups(texts))])
-
-    return F.arrow_udf(encode, "array<int>")(text)
+    return F.arrow_udf(lambda texts: shared.value.encode_texts(texts), "array<int>")(text)
 
 
 def by_frequency(tokens: DataFrame) -> np.ndarray:
@@ -117,45 +115,49 @@ def write_token_files(tokens: DataFrame, folder: str) -> DataFrame:
     ranks[ids] = np.arange(len(ids))
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
+    def ranked(ids: pa.Array) -> pa.Array:
+        """The ranks of each document's ids, small enough to be dealt out."""
+        all_ranks, ends = shared.value[ids.flatten().to_numpy()], np.cumsum(ids.value_lengths().to_numpy())
+        return pa.array([squeeze(x) for x in np.split(all_ranks, ends[:-1])] if len(ids) else [], pa.binary())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, n_docs, n_ids, part, out = f"{folder}/{uuid.uuid4().hex}.ids", 0, 0, 0, None
-        held: list[pa.RecordBatch] = []
+        docs: list[int | None] = []
+        values: list[np.ndarray] = []
+        held = 0
 
         def flush() -> None:
-            nonlocal n_docs, n_ids
-            table = pa.Table.from_batches(held).combine_chunks()
-            docs, values = table.column("doc_id").chunk(0), table.column("ids").chunk(0)
-            flat = shared.value[values.flatten().to_numpy()]
+            nonlocal n_docs, n_ids, held
+            flat = np.concatenate(values)
             control, data = pack(flat)
             out.write(struct.pack(_HEAD, len(docs), len(flat), len(data)))
-            for x in (docs.fill_null(0).to_numpy().astype("<i8"), docs.is_valid().to_numpy(zero_copy_only=False).astype(np.uint8), values.value_lengths().to_numpy().astype("<i8")):
+            for x in (np.array([d or 0 for d in docs], "<i8"), np.array([d is not None for d in docs], np.uint8), np.array([len(v) for v in values], "<i8")):
                 out.write(x.tobytes())
             out.write(control)
             out.write(data)
-            n_docs, n_ids = n_docs + len(docs), n_ids + len(flat)
-            held.clear()
+            n_docs, n_ids, held = n_docs + len(docs), n_ids + len(flat), 0
+            docs.clear()
+            values.clear()
 
         for batch in batches:
-            sizes = np.cumsum(batch.column("ids").value_lengths().to_numpy())
-            begin = 0
-            while begin < batch.num_rows:
-                if out is None:
-                    out, part = storage.create(path), batch.column("part")[0].as_py()
-                before = sizes[begin - 1] if begin else 0
-                end = max(begin + 1, int(np.searchsorted(sizes, before + BLOCK_IDS)))
-                held.append(batch.select(["doc_id", "ids"]).slice(begin, end - begin))
-                if sizes[end - 1] - before >= BLOCK_IDS or sum(len(x.column("ids").flatten()) for x in held) >= BLOCK_IDS:
+            if out is None and batch.num_rows:
+                out, part = storage.create(path), batch.column("part")[0].as_py()
+            for doc, ranks in zip(batch.column("doc_id").to_pylist(), batch.column("ranks").to_pylist(), strict=True):
+                docs.append(doc)
+                values.append(unsqueeze(ranks, np.uint32))
+                held += len(values[-1])
+                if held >= BLOCK_IDS:
                     flush()
-                begin = end
         if out is not None:
-            if held:
+            if docs:
                 flush()
             out.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_docs": [n_docs], "n_ids": [n_ids]})
 
-    content = F.xxhash64("ids")
-    ordered = tokens.repartitionByRange("doc_id", content).sortWithinPartitions("doc_id", content)
-    files = ordered.select("doc_id", "ids", F.spark_partition_id().cast("long").alias("part")).mapInArrow(write, "part long, path string, n_docs long, n_ids long")
+    content = F.xxhash64("ranks")
+    packed = tokens.select("doc_id", F.arrow_udf(ranked, "binary")("ids").alias("ranks"))
+    ordered = packed.repartitionByRange("doc_id", content).sortWithinPartitions("doc_id", content)
+    files = ordered.withColumn("part", F.spark_partition_id().cast("long")).mapInArrow(write, "part long, path string, n_docs long, n_ids long")
     files.write.parquet(f"{folder}/files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return tokens.sparkSession.read.parquet(f"{folder}/files").withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
