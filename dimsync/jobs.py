@@ -70,6 +70,22 @@ def dimension_sync_stream(spark: SparkSession, root: str) -> DataFrame:
     return ST.read_view(spark, out)
 
 
+def dimension_sync_rejects_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The messages that the streaming sync rejects, with their micro-batch."""
+    out = run_folder(spark, "dimension_sync_rejects_stream")
+    ST.run_stream_to_end(spark, root, out)
+    return ST.read_rejects_by_batch(spark, out)
+
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each dimension cell, written partitioned by sink table for reads at
+    any position."""
+    out = run_folder(spark, "dimension_history")
+    history = P.dimension_history(load(spark, root))
+    history.write.partitionBy("sink_table").parquet(out)
+    return spark.read.schema(history.schema).parquet(out).select(*history.columns)
+
+
 def route_and_print(spark: SparkSession, root: str) -> DataFrame:
     """Apply table creates and drops but no row writes; print and return each routed change."""
     log = load(spark, root)

@@ -372,3 +372,21 @@ def fact_changes(log: SyncLog) -> DataFrame:
         .where(F.col("table").isNotNull())
         .select("seq", "database", "table", "type", "image")
     )
+
+
+def dimension_history(log: SyncLog) -> DataFrame:
+    """Every version of each cell: the value it held from ``valid_from`` (null: before the log)
+    up to ``valid_to`` (null: still at the end). A put of the same value goes on with it."""
+    log.require_valid_rules()
+    records = log.all_records.unionByName(C.base_records(log.dim_cells)).dropDuplicates([*C.CELL_KEY, "is_delete", "seq"])
+    after = Window.partitionBy("sink_table", "row_key").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
+    deleted = F.min(F.when(F.col("is_delete"), F.col("seq"))).over(after)
+    puts = C.with_epochs(records.withColumn("_deleted", deleted).where(~F.col("is_delete")), log.drop_lists)
+    puts = puts.withColumn("_gone", F.least("_deleted", "epoch_end"))
+    cell = Window.partitionBy(*C.CELL_KEY).orderBy("seq")
+    same = (F.lag("value").over(cell) == F.col("value")) & F.coalesce(F.lag("_gone").over(cell) > F.col("seq"), F.lit(True))
+    starts = puts.withColumn("_same", F.coalesce(same, F.lit(False))).where(~F.col("_same"))
+    return starts.select(
+        *C.CELL_KEY, "value", F.when(F.col("seq") != BASE_SEQ, F.col("seq")).alias("valid_from"),
+        F.least("_gone", F.lead("seq").over(cell)).alias("valid_to"),
+    )

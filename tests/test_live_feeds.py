@@ -2,11 +2,13 @@
 again, and payloads that no sane producer sends. All messages are made up for the tests."""
 
 import json
+import os
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from dimsync import jobs
 from dimsync.plans import reports as P
 from dimsync.plans import snapshots as S
 from dimsync.plans import store
@@ -128,3 +130,19 @@ def test_late_commits_that_overwrite_newer_ones(spark):
 def test_taps_print_every_row(capsys):
     print_partition(iter([('{"id":%d}' % i,) for i in range(50)]), "tap>")
     assert capsys.readouterr().out.splitlines() == [f'tap> {{"id":{i}}}' for i in range(50)]
+
+
+def test_history_gives_the_state_at_any_position(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    history = jobs.dimension_history(spark, root).cache()
+    low, high = jobs.load(spark, root).change_messages.agg(F.min("seq"), F.max("seq")).first()
+    for cut in (low + (high - low) // 3, high):
+        held = history.where(f"(valid_from is null or valid_from <= {cut}) and (valid_to is null or valid_to > {cut})").drop("valid_from", "valid_to")
+        assert sorted(map(tuple, held.collect())) == sorted(map(tuple, jobs.dimension_state_as_of(spark, root, cut).collect()))
+
+
+def test_stream_rejects_equal_those_of_the_batch(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    found = jobs.dimension_sync_rejects_stream(spark, root)
+    assert found.columns == ["batch_id", "seq", "reason", "value"]
+    assert sorted(map(tuple, found.drop("batch_id").collect())) == sorted(map(tuple, jobs.reject_quarantine(spark, root).collect()))
