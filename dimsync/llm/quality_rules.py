@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.sizing import broadcast_if_small
 from ..session import run_folder
 from .textbytes import SPACED, byte_class, mix, slices, split_words
 
@@ -178,7 +179,7 @@ def apply_rules(docs: DataFrame, order: int = ORDER, band_width: float = BAND_WI
         "doc_id", "lang", "r.*", failed.alias("base_failed"), F.try_divide("r.nats", "r.n_scored").alias("log_perplexity")
     ).write.parquet(path)
     scored = spark.read.parquet(path)
-    return scored.join(bands(scored, band_width), "lang", "left").select(
+    return scored.join(broadcast_if_small(bands(scored, band_width)), "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(True))).alias("kept"),
         F.exp("log_perplexity").alias("perplexity"),
@@ -193,7 +194,7 @@ def bands(scored: DataFrame, width: float) -> DataFrame:
     def band(frame: DataFrame, *keys: str) -> DataFrame:
         middle = frame.groupBy(*keys).agg(F.percentile_approx("log_perplexity", 0.5).alias("middle"), F.count("*").alias("n"))
         off = F.abs(F.col("log_perplexity") - F.col("middle"))
-        both = frame.join(middle, list(keys)) if keys else frame.crossJoin(F.broadcast(middle))
+        both = frame.join(broadcast_if_small(middle), list(keys)) if keys else frame.crossJoin(F.broadcast(middle))
         return both.groupBy(*keys, "middle", "n").agg(F.percentile_approx(off, 0.5).alias("spread"))
 
     every = band(good).select(F.col("middle").alias("m"), F.col("spread").alias("s"))
