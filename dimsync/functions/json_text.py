@@ -156,7 +156,7 @@ def decode_envelope_text(text: str | None, decoder: json.JSONDecoder | None = No
     obj, ok = parse(text, decoder)
     if not ok or not isinstance(obj, dict):
         return {"is_object": False if text is not None else None, "database": None,
-                "table": None, "type": None, "ts": None, "data": None, "old": None}
+                "table": None, "type": None, "ts": None, "ts_text": None, "data": None, "old": None}
     clean = "\\u" in text
     fields = obj
     txt = (lambda v: _clean(value_text(v))) if clean else value_text
@@ -166,6 +166,7 @@ def decode_envelope_text(text: str | None, decoder: json.JSONDecoder | None = No
         "table": txt(fields.get("table")),
         "type": txt(fields.get("type")),
         "ts": number_as_long(fields.get("ts")),
+        "ts_text": str(fields["ts"]) if isinstance(fields.get("ts"), _Number) else None,
         "data": object_map(fields.get("data"), clean),
         "old": object_map(fields.get("old"), clean),
     }
@@ -179,6 +180,7 @@ ENVELOPE_TYPE = StructType([
     StructField("table", StringType()),
     StructField("type", StringType()),
     StructField("ts", LongType()),
+    StructField("ts_text", StringType()),
     StructField("data", STRING_MAP),
     StructField("old", STRING_MAP),
 ])
@@ -202,6 +204,7 @@ def decode_arrow_batches(batches, text_column: str = "text"):
             pa.array([r["table"] for r in rows], pa.string()),
             pa.array([r["type"] for r in rows], pa.string()),
             pa.array([r["ts"] for r in rows], pa.int64()),
+            pa.array([r["ts_text"] for r in rows], pa.string()),
             pa.array([None if r["data"] is None else list(r["data"].items()) for r in rows], _ARROW_MAP),
             pa.array([None if r["old"] is None else list(r["old"].items()) for r in rows], _ARROW_MAP),
         ]
@@ -217,5 +220,29 @@ def decode_envelope(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in ENVELOPE_TYPE.fields])
 
 
+def source_row_of(key: str | None) -> dict:
+    """The source row that a producer key names: an object of ``database``, ``table`` and one
+    field ``pk.<column>``. All null for any other text."""
+    fields, _ = parse(key)
+    found = {"database": None, "table": None, "column": None, "pk": None}
+    if isinstance(fields, dict):
+        keys = [k for k in fields if k.startswith("pk.")]
+        if len(keys) == 1:
+            values = (fields.get("database"), fields.get("table"), keys[0][3:], fields[keys[0]])
+            texts = [_clean(value_text(v)) for v in values]
+            if None not in texts:
+                found = dict(zip(found, texts, strict=True))
+    return found
+
+
+SOURCE_ROW_TYPE = StructType([StructField(name, StringType()) for name in ("database", "table", "column", "pk")])
+
+
+@F.pandas_udf(SOURCE_ROW_TYPE)
+def decode_source_row(keys: pd.Series) -> pd.DataFrame:
+    """The source row of each producer key, as a struct column."""
+    return pd.DataFrame([source_row_of(k) for k in keys], columns=SOURCE_ROW_TYPE.names)
+
+
 # Python workers receive these UDFs by value, so executors need no install of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

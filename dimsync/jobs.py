@@ -18,6 +18,7 @@ from .operators import lifecycle as T
 from .operators import rules as Q
 from .plans import reports as P
 from .plans import snapshots as S
+from .plans import source_rows as W
 from .plans import store
 from .plans.replay import SyncLog
 from .plans.sync import run_sync
@@ -86,6 +87,43 @@ def dimension_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(history.schema).parquet(out).select(*history.columns)
 
 
+def live_feed_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The streaming sync over recorded live feeds whose ``seq`` is an offset within a partition,
+    with one micro-batch per day; prints each routed change."""
+    out = run_folder(spark, "live_feed_sync")
+    log = load(spark, root)
+    ST.replay_by_day(log.change_messages, log.rule_messages, log.rule_table, log.dim_cells, out, ROUTED_LABEL)
+    return ST.read_view(spark, out)
+
+
+def dimension_refill(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension tables with the cells that late rules and emptied tables cost them,
+    written partitioned by sink table."""
+    refilled = W.dimension_refill(load(spark, root))
+    out = run_folder(spark, "dimension_refill")
+    refilled.write.partitionBy("sink_table").parquet(out)
+    return spark.read.schema(refilled.schema).parquet(out).select(*refilled.columns)
+
+
+def source_table_mirror(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of every source table, written partitioned by database and table."""
+    rows = W.source_table_mirror(load(spark, root).change_messages)
+    out = run_folder(spark, "source_table_mirror")
+    # The names stay in the files too: a folder's name cannot tell an empty name from none.
+    rows.withColumn("source", F.concat_ws(".", "database", "table")).write.partitionBy("source").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*rows.columns)
+
+
+def fact_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Lease contract changes with the dimension rows they refer to, as of their arrival."""
+    return W.fact_enrichment(load(spark, root))
+
+
+def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly delay between commit and arrival, per source table."""
+    return W.delivery_lag(load(spark, root).change_messages)
+
+
 def route_and_print(spark: SparkSession, root: str) -> DataFrame:
     """Apply table creates and drops but no row writes; print and return each routed change."""
     log = load(spark, root)
@@ -104,7 +142,7 @@ def debug_tap(spark: SparkSession, root: str) -> DataFrame:
 
 def change_topic_tap(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty message of the topic as text, labelled and printed."""
-    texts = L.drop_empty_messages(load(spark, root).messages)
+    texts = load(spark, root).texts
     tap(texts, TOPIC_LABEL)
     return labelled(texts, TOPIC_LABEL)
 
@@ -359,7 +397,7 @@ def drop_empty_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_utf8_messages(spark: SparkSession, root: str) -> DataFrame:
-    return L.invalid_utf8_messages(load(spark, root).messages)
+    return L.invalid_utf8_messages(load(spark, root).change_messages).dropDuplicates(["seq"])
 
 
 def row_change_log(spark: SparkSession, root: str) -> DataFrame:

@@ -54,3 +54,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_RULE_ROWS) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, for frames of any size that a result
+    uses more than once."""
+    from ..session import run_folder
+
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,7 +18,7 @@ from ..operators import changelog as L
 from ..operators import lifecycle as T
 from ..operators import routing as R
 from ..operators import rules as Q
-from ..operators.sizing import bounded, materialize_small
+from ..operators.sizing import bounded, broadcast_if_small, materialize_small, written_once
 from ..sources.rules import rule_preload, rule_rows
 
 
@@ -107,36 +107,56 @@ class SyncLog:
                        self.table_events, self.base_tables)
 
     # ---- row path ----------------------------------------------------------
+    # Rows repeated under one seq are copies. They are removed after decoding, so that only the
+    # columns a result needs are shuffled and never the payloads.
     @cached_property
-    def messages(self) -> DataFrame:
-        """One row per seq (rows repeated under one seq are copies)."""
-        return self.change_messages.dropDuplicates(["seq"])
+    def texts(self) -> DataFrame:
+        return L.drop_empty_messages(self.change_messages.dropDuplicates(["seq"]))
 
     @cached_property
-    def texts(self) -> DataFrame:
-        return L.drop_empty_messages(self.messages)
+    def decoded_copies(self) -> DataFrame:
+        """Every non-empty message as delivered, decoded; copies stay."""
+        return L.decode_texts(L.drop_empty_messages(self.change_messages)).drop("text")
+
+    def decode_once(self, *more_tables: str) -> "SyncLog":
+        """Decode the log now and keep the changes of all tables that any rule names, and of
+        ``more_tables``, in the shared folder. For results that go over the changes repeatedly."""
+        ruled = bounded(self.versions.select(F.col("source_table").alias("_st")).distinct(), self.versions)
+        wanted = self.decoded_copies.join(broadcast_if_small(ruled), F.col("table") == F.col("_st"), "left")
+        wanted = wanted.where(F.col("_st").isNotNull() | F.col("table").isin(*more_tables)).drop("_st")
+        log = SyncLog(self.change_messages, self.rule_table, self.rule_messages, self.dim_cells, self._preload)
+        log.__dict__.update({k: v for k, v in self.__dict__.items() if k in ("preload", "rule_log", "touches", "versions")})
+        log.__dict__["decoded_copies"] = written_once(wanted, "decoded")
+        return log
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return L.decode_texts(self.texts)
+        return self.decoded_copies.dropDuplicates(["seq"])
 
     @cached_property
     def row_changes(self) -> DataFrame:
         return L.row_change_log(self.decoded)
 
+    @cached_property
+    def image_copies(self) -> DataFrame:
+        well_formed = self.decoded_copies.where(F.col("is_object"))
+        return L.select_row_image(well_formed, keep=("ts", "old"))
+
     @cached_property
     def images(self) -> DataFrame:
         """Non-marker changes with their row image, commit ts and old values."""
-        well_formed = self.decoded.where(F.col("is_object"))
-        return L.select_row_image(well_formed, keep=("ts", "old"))
+        return self.image_copies.dropDuplicates(["seq"])
+
+    @cached_property
+    def routed_copies(self) -> DataFrame:
+        return R.annotate_routed(R.route_as_of(self.image_copies, self.versions))
 
     @cached_property
     def routed(self) -> DataFrame:
         """Routed changes, rejects included: seq, database, table, type, image, the
         rule in force (with valid_from), row_key, family, items, reason. A rule without
         a key routes its rows, which are then rejected for their missing row key."""
-        r = R.route_as_of(self.images, self.versions)
-        return R.annotate_routed(r)
+        return self.routed_copies.dropDuplicates(["seq"])
 
     def require_valid_rules(self) -> None:
         """Fail when a rule in force has no family, column list or key: applying it
@@ -147,19 +167,22 @@ class SyncLog:
     @cached_property
     def applicable(self) -> DataFrame:
         """Routed changes that the sync applies (puts and deletes, rejects excluded)."""
-        return self.routed.where(F.col("reason").isNull())
+        return self.routed_copies.where(F.col("reason").isNull()).dropDuplicates(["seq"])
+
+    @cached_property
+    def outcome_copies(self) -> DataFrame:
+        decoded = R.decode_all(self.change_messages, keep=("kafka_partition",))
+        return R.classify_messages(decoded, self.versions)
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """Every distinct message with its outcome (see ``classify_messages``)."""
-        decoded = R.decode_all(self.messages, keep=("kafka_partition",))
-        return R.classify_messages(decoded, self.versions)
+        return self.outcome_copies.dropDuplicates(["seq"])
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return self.outcomes.where(F.col("outcome") == "rejected").select(
-            "seq", "reason", F.col("text").alias("value")
-        )
+        rejected = self.outcome_copies.where(F.col("outcome") == "rejected")
+        return rejected.select("seq", "reason", F.col("text").alias("value")).dropDuplicates(["seq"])
 
     # ---- cells -------------------------------------------------------------
     def change_records(self, source: DataFrame | None = None) -> DataFrame:
@@ -175,9 +198,7 @@ class SyncLog:
     def all_records(self) -> DataFrame:
         """The records of every message as delivered. Copies share a seq and every reduction
         of cells gives the same with them, so the payloads need no shuffle to remove them."""
-        images = L.select_row_image(L.row_change_log(L.decode_texts(L.drop_empty_messages(self.change_messages))))
-        routed = R.annotate_routed(R.route_as_of(images, self.versions))
-        return C.change_records(routed.where(F.col("reason").isNull()))
+        return C.change_records(self.routed_copies.where(F.col("reason").isNull()))
 
     @cached_property
     def final_cells(self) -> DataFrame:
