@@ -17,7 +17,7 @@ from ..operators import cells as C
 from ..operators import lifecycle as T
 from ..operators.changelog import payload_text
 from ..operators.routing import pruned_image
-from ..operators.sizing import bounded, broadcast_if_small
+from ..operators.sizing import bounded, broadcast_if_small, materialize_small, written_once
 from .replay import SyncLog
 
 
@@ -96,10 +96,9 @@ def rebuild_dimension_table(log: SyncLog) -> DataFrame:
 
 
 def live_dimension_tables(log: SyncLog) -> DataFrame:
-    cells = log.final_cells
-    sizes = cells.groupBy("sink_table").agg(
+    sizes = materialize_small(log.final_cells.groupBy("sink_table").agg(
         F.count_distinct("row_key").alias("n_rows"), F.count(F.lit(1)).alias("n_cells")
-    )
+    ))
     feeders = log.rules_at_end.groupBy("sink_table").agg(
         F.array_sort(F.collect_set("source_table")).alias("source_tables")
     )
@@ -168,6 +167,7 @@ def upsert_dimension_rows(log: SyncLog) -> DataFrame:
 
 
 def delete_dimension_rows(log: SyncLog) -> DataFrame:
+    log = log.decode_once()
     puts = _put_records(log).groupBy("sink_table", "row_key").agg(F.max("seq").alias("put_seq"))
     dels = log.applicable.where(is_delete(F.col("type"))).select("sink_table", "row_key", "seq")
     w = Window.partitionBy("sink_table", "row_key").orderBy(F.col("seq").desc())
@@ -187,6 +187,7 @@ def delete_dimension_rows(log: SyncLog) -> DataFrame:
 
 def blanked_cells(log: SyncLog) -> DataFrame:
     log.require_valid_rules()
+    log = log.decode_once()
     puts = _put_records(log)
     drops = broadcast_if_small(bounded(log.last_drops.withColumnRenamed("sink_table", "_dt"), log.last_drops))
     puts = puts.join(drops, F.col("sink_table") == F.col("_dt"), "left").where(
@@ -211,6 +212,7 @@ def blanked_cells(log: SyncLog) -> DataFrame:
 
 def out_of_order_overwrites(log: SyncLog) -> DataFrame:
     log.require_valid_rules()
+    log = log.decode_once()
     agg = _surviving_puts(log).groupBy(*C.CELL_KEY).agg(
         F.max("seq").alias("winning_seq"),
         F.max_by(F.struct("ts", "is_base"), "seq").alias("w"),
@@ -223,6 +225,7 @@ def out_of_order_overwrites(log: SyncLog) -> DataFrame:
 
 
 def stale_rows_after_key_change(log: SyncLog) -> DataFrame:
+    log = log.decode_once()
     ups = log.applicable.where(~is_delete(F.col("type"))).select(
         "seq", "sink_table", F.col("row_key").alias("new_row_key"),
         F.try_element_at(F.col("old"), F.col("sink_row_key")).alias("old_row_key"),
@@ -259,15 +262,15 @@ def missing_rule_columns(log: SyncLog) -> DataFrame:
     puts = log.applicable.where(~is_delete(F.col("type"))).select(
         "source_table", "valid_from", seq_rank(F.col("valid_from")).alias("_vk"), "items", "image"
     )
-    n_puts = puts.groupBy("source_table", "_vk").agg(
-        F.first("valid_from").alias("valid_from"), F.count(F.lit(1)).alias("n_puts")
+    # The entry without a name stands for the put itself.
+    absent = F.array_except(F.col("items"), F.map_keys(F.col("image")))
+    counts = (
+        puts.select("source_table", "_vk", "valid_from", F.explode(F.concat(F.array(F.lit(None).cast("string")), absent)).alias("qualifier"))
+        .groupBy("source_table", "_vk", "qualifier").agg(F.first("valid_from").alias("valid_from"), F.count(F.lit(1)).alias("n"))
     )
-    missing = puts.select(
-        "source_table", "_vk", F.explode(F.array_except(F.col("items"), F.map_keys(F.col("image")))).alias("qualifier")
-    ).groupBy("source_table", "_vk", "qualifier").agg(F.count(F.lit(1)).alias("n_missing"))
+    n_puts = F.max(F.when(F.col("qualifier").isNull(), F.col("n"))).over(Window.partitionBy("source_table", "_vk"))
     return (
-        missing.join(n_puts, ["source_table", "_vk"], "inner")
-        .where(F.col("n_missing") == F.col("n_puts"))
+        counts.withColumn("n_puts", n_puts).where(F.col("qualifier").isNotNull() & (F.col("n") == F.col("n_puts")))
         .select("source_table", "valid_from", "qualifier", "n_puts")
     )
 
@@ -281,15 +284,15 @@ def sync_outcome_summary(log: SyncLog) -> DataFrame:
 
 
 def unrouted_source_tables(log: SyncLog) -> DataFrame:
-    out = log.outcomes
-    routed_tables = out.where(F.col("sink_table").isNotNull()).select(F.col("table").alias("_rt")).distinct()
+    unrouted = F.when(F.col("outcome") == "no_rule", F.col("seq"))
+    tables = log.outcomes.groupBy("database", "table").agg(
+        F.count(unrouted).alias("n_messages"), F.min(unrouted).alias("first_seq"), F.max(unrouted).alias("last_seq"),
+        F.max(F.col("sink_table").isNotNull()).alias("_routed"),
+    )
+    # A rule routes a table of every database.
     return (
-        out.where(F.col("outcome") == "no_rule")
-        .groupBy("database", "table")
-        .agg(F.count(F.lit(1)).alias("n_messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
-        .join(broadcast_if_small(routed_tables), F.col("table") == F.col("_rt"), "left")
-        .select("database", "table", "n_messages", "first_seq", "last_seq",
-                F.col("_rt").isNotNull().alias("ever_routed"))
+        tables.withColumn("ever_routed", F.max("_routed").over(Window.partitionBy("table")))
+        .where(F.col("n_messages") > 0).drop("_routed")
     )
 
 
@@ -324,7 +327,7 @@ def duplicate_deliveries(log: SyncLog) -> DataFrame:
 
 
 def bootstrap_runs(log: SyncLog) -> DataFrame:
-    ch = log.row_changes
+    ch = written_once(log.row_changes.where(F.col("type").startswith("bootstrap-")).select("seq", "database", "table", "type"), "bootstrap")
     markers = ch.where(F.col("type").isin("bootstrap-start", "bootstrap-complete")).select(
         "database", "table", "type", "seq"
     )

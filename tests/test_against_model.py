@@ -10,13 +10,13 @@ from dimsync.plans.replay import SyncLog
 from .model import Model
 
 
-def _model(spark, root):
+def _model(spark, root, kind=Model):
     log = jobs.load(spark, root)
     msgs = [(r.seq, None if r.value is None else bytes(r.value)) for r in log.change_messages.select("seq", "value").collect()]
     rule_rows = [tuple(r) for r in log.rule_table.collect()]
     rule_msgs = [(r.seq, r.value) for r in log.rule_messages.select("seq", "value").collect()]
     cells = [tuple(r) for r in log.dim_cells.select("sink_table", "row_key", "family", "qualifier", "value").collect()]
-    return Model(msgs, rule_rows, rule_msgs, cells)
+    return kind(msgs, rule_rows, rule_msgs, cells)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
