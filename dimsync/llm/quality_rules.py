@@ -191,17 +191,19 @@ def bands(scored: DataFrame, width: float) -> DataFrame:
     good = scored.where("not base_failed and log_perplexity is not null")
     levels = scored.select("lang").distinct()
 
-    def band(frame: DataFrame, *keys: str) -> DataFrame:
-        middle = frame.groupBy(*keys).agg(F.percentile_approx("log_perplexity", 0.5).alias("middle"), F.count("*").alias("n"))
-        off = F.abs(F.col("log_perplexity") - F.col("middle"))
-        both = frame.join(broadcast_if_small(middle), list(keys)) if keys else frame.crossJoin(F.broadcast(middle))
-        return both.groupBy(*keys, "middle", "n").agg(F.percentile_approx(off, 0.5).alias("spread"))
-
-    every = band(good).select(F.col("middle").alias("m"), F.col("spread").alias("s"))
-    own = band(good.where("lang <> ''"), "lang").where(F.col("n") >= BAND_DOCS)
-    joined = levels.join(own, "lang", "left").join(F.broadcast(every), F.lit(True), "left")
-    middle, spread = F.coalesce("middle", "m"), width * F.coalesce("spread", "s")
-    return joined.select("lang", (middle - spread).alias("low"), (middle + spread).alias("high"))
+    off = F.abs(F.col("log_perplexity") - F.col("middle"))
+    median = F.percentile_approx("log_perplexity", 0.5)
+
+    # Two numbers hold for all languages together; both are null if no document is good.
+    middle = good.agg(median).first()[0]
+    spread = good.withColumn("middle", F.lit(middle).cast("double")).agg(F.percentile_approx(off, 0.5)).first()[0]
+
+    known = good.where("lang <> ''")
+    middles = known.groupBy("lang").agg(median.alias("middle"), F.count("*").alias("n")).where(F.col("n") >= BAND_DOCS)
+    own = known.join(broadcast_if_small(middles), "lang").groupBy("lang", "middle").agg(F.percentile_approx(off, 0.5).alias("spread"))
+    center = F.coalesce("middle", F.lit(middle).cast("double"))
+    reach = width * F.coalesce("spread", F.lit(spread).cast("double"))
+    return levels.join(own, "lang", "left").select("lang", (center - reach).alias("low"), (center + reach).alias("high"))
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
