@@ -131,17 +131,16 @@ def rule_versions(touches: DataFrame) -> DataFrame:
 
 def checked_versions(versions: DataFrame) -> DataFrame:
     """Rule versions that may route rows; the job fails when one in force has no
-    non-empty family, no non-empty column, or an empty key."""
+    non-empty family or no non-empty column. A rule without a key rejects its rows instead."""
     items = column_items(F.col("sink_columns"))
     # Guarded by kind: the optimizer may evaluate this before the filter on kind.
     bad = (F.col("kind") == SET) & (
         ~F.coalesce(has_nonempty(family_items(F.col("sink_family"))), F.lit(False))
         | ~F.coalesce(has_nonempty(items), F.lit(False))
-        | F.coalesce(F.col("sink_row_key") == "", F.lit(True))
     )
     return versions.withColumn(
         "source_table",
-        F.when(bad, _fail("rule in force has an empty family, column list or key: ", F.col("source_table")))
+        F.when(bad, _fail("rule in force has an empty family or column list: ", F.col("source_table")))
         .otherwise(F.col("source_table")),
     )
 

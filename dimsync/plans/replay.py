@@ -159,7 +159,7 @@ class SyncLog:
         return self.routed_copies.dropDuplicates(["seq"])
 
     def require_valid_rules(self) -> None:
-        """Fail when a rule in force has no family, column list or key: applying it
+        """Fail when a rule in force has no family or column list: applying it
         would write cells nobody can address."""
         # Aggregate the checked column itself, so that it cannot be pruned away.
         self.checked_versions.agg(F.count("source_table")).collect()

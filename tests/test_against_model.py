@@ -114,9 +114,7 @@ def test_apply_batch_equals_state_at_hi(spark, small):
     assert _rows(merged) == _rows(SyncLog.until(log, hi).final_cells)
 
 
-def test_odd_tables_fail_on_rule_without_key(spark, data_dir):
-    """The odd copy preloads a rule with a null key, which is in force until the
-    feed replaces it; a rule in force without a key fails the job."""
+def test_rule_without_key_rejects_its_rows(spark, data_dir):
+    """The odd copy preloads a rule with a null key, in force until the feed replaces it."""
     root = os.path.join(data_dir, "odd")
-    with pytest.raises(Exception, match="empty family, column list or key"):
-        jobs.dimension_sync(spark, root).collect()
+    assert _rows(jobs.dimension_sync(spark, root)) == _model(spark, root).cell_rows()
