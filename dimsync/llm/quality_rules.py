@@ -7,8 +7,10 @@ large the corpus: at the default order of 3 the whole model fits a broadcast.
 
 A document passes if its perplexity lies within its language's band: the median over the
 language's documents that pass the simple rules, plus and minus ``BAND_WIDTH`` median
-absolute deviations, taken on the logarithm. Languages with fewer than ``BAND_DOCS`` such
-documents, and documents of no stated language, use the band of all.
+absolute deviations, taken on the logarithm. The fewer such documents a language has, the
+wider is its band. With fewer than ``BAND_DOCS``, or if most are the same, no band can be told,
+and the language's documents pass. A document of no stated language may be of any, so it passes
+between the lowest and the highest end of all bands.
 
 Null and empty texts have no words, so they fail the simple rules. Repeated documents each
 get their own result.
@@ -24,13 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.sizing import broadcast_if_small
+from ..operators.sizing import broadcast_if_small, written_once
 from ..session import run_folder
 from .textbytes import SPACED, byte_class, mix, slices, split_words
 
 ORDER = 3
 BAND_WIDTH = 8.0
-BAND_DOCS = 30
+BAND_DOCS = 10
 
 #: Fewest words, and most repeated words in a hundred.
 MIN_WORDS = 50
@@ -187,23 +189,17 @@ def apply_rules(docs: DataFrame, order: int = ORDER, band_width: float = BAND_WI
 
 
 def bands(scored: DataFrame, width: float) -> DataFrame:
-    """``low`` and ``high`` of each language."""
+    """``low`` and ``high`` of each language that has a band."""
     good = scored.where("not base_failed and log_perplexity is not null")
-    levels = scored.select("lang").distinct()
-
     off = F.abs(F.col("log_perplexity") - F.col("middle"))
-    median = F.percentile_approx("log_perplexity", 0.5)
-
-    # Two numbers hold for all languages together; both are null if no document is good.
-    middle = good.agg(median).first()[0]
-    spread = good.withColumn("middle", F.lit(middle).cast("double")).agg(F.percentile_approx(off, 0.5)).first()[0]
-
-    known = good.where("lang <> ''")
-    middles = known.groupBy("lang").agg(median.alias("middle"), F.count("*").alias("n")).where(F.col("n") >= BAND_DOCS)
-    own = known.join(broadcast_if_small(middles), "lang").groupBy("lang", "middle").agg(F.percentile_approx(off, 0.5).alias("spread"))
-    center = F.coalesce("middle", F.lit(middle).cast("double"))
-    reach = width * F.coalesce("spread", F.lit(spread).cast("double"))
-    return levels.join(own, "lang", "left").select("lang", (center - reach).alias("low"), (center + reach).alias("high"))
+    middles = good.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5).alias("middle"), F.count("*").alias("n")).where(F.col("n") >= BAND_DOCS)
+    own = good.join(broadcast_if_small(middles), "lang").groupBy("lang", "middle", "n").agg(F.percentile_approx(off, 0.5).alias("spread")).where("spread > 0")
+    # Median and spread of n documents are off by about one part in the root of n.
+    reach = width * F.col("spread") * (1 + 3 / F.sqrt("n"))
+    told = written_once(own.select("lang", (F.col("middle") - reach).alias("low"), (F.col("middle") + reach).alias("high")), "bands")
+    low, high = told.agg(F.min("low"), F.max("high")).first()
+    ends = told.sparkSession.range(1).select(F.lit("").alias("lang"), F.lit(low).cast("double").alias("low"), F.lit(high).cast("double").alias("high"))
+    return told.where("lang <> ''").union(ends)
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:

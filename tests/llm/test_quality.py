@@ -70,6 +70,19 @@ def test_rule_counts(docs, rows):
     assert any(r["kept"] for r in found)
 
 
+def test_small_languages_are_not_judged_by_large_ones(spark):
+    """Perplexities made up: a large language, two small ones far from it, copies, and no language."""
+    r = np.random.default_rng(4)
+    groups = {"en": (2, 400), "fr": (4, 25), "is": (5, 3), "": (4, 12)}
+    rows = [(lang, False, float(x)) for lang, (middle, n) in groups.items() for x in r.normal(middle, 0.05, n)]
+    rows += [("fr", False, 9.0), *[("da", False, 3.0)] * 20, ("da", False, 3.1)]
+    found = {b["lang"]: b for b in quality_rules.bands(spark.createDataFrame(rows, "lang string, base_failed boolean, log_perplexity double"), 8).collect()}
+    kept = lambda lang, x: lang not in found or found[lang]["low"] <= x <= found[lang]["high"]
+    assert [x for x in rows if not kept(x[0], x[2])] == [("fr", False, 9.0)]
+    assert not kept("en", 4.0)
+    assert kept("", 2.0)
+
+
 def test_held_out_documents_are_told_apart(spark):
     """Made-up prose, and the same with symbols after each word."""
     r = np.random.default_rng(3)
