@@ -34,7 +34,7 @@ SHARD_BYTES = 16_000_000
 #: Most buckets of blocks, as Spark allows by default.
 MAX_BUCKETS = 100_000
 
-BLOCK = "block long, doc_ids array<long>, flags array<boolean>, ends array<long>, text binary"
+BLOCK = "block long, doc_ids array<long>, flags array<{}>, ends array<long>, text binary"
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -49,7 +49,8 @@ def unsqueeze(data: bytes, kind: type) -> np.ndarray:
 
 @dataclass
 class Block:
-    """Some documents: their ids (masked where null), flags, bytes, and where each begins."""
+    """Some documents: their ids (masked where null), flags (or what else was given with them),
+    bytes, and where each begins."""
 
     doc_ids: list[int | None]
     flags: np.ndarray
@@ -69,7 +70,7 @@ def pack(docs: DataFrame, flag: Column | None = None) -> tuple[DataFrame, int]:
             table = pa.Table.from_batches(held).combine_chunks()
             data, offsets = text_bytes(table["text"].chunk(0))
             columns = [[uuid.uuid4().int >> 65], [table["doc_id"].to_pylist()], [table["flag"].to_pylist()], [offsets[1:].tolist()], [zstandard.compress(data.tobytes(), 1)]]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()), strict=True)], ["block", "doc_ids", "flags", "ends", "text"])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.int64()), pa.list_(table["flag"].type), pa.list_(pa.int64()), pa.binary()), strict=True)], ["block", "doc_ids", "flags", "ends", "text"])
 
         for batch in batches:
             ends = text_bytes(batch.column("text"))[1][1:]
@@ -92,7 +93,7 @@ def pack(docs: DataFrame, flag: Column | None = None) -> tuple[DataFrame, int]:
     # With fewer buckets than shuffle partitions, Spark would deal the blocks out again for each join.
     buckets = min(MAX_BUCKETS, max(shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     name = f"blocks_{uuid.uuid4().hex}"
-    source.mapInArrow(write, BLOCK).repartition(buckets, "block").write.bucketBy(buckets, "block").option("path", run_folder(spark, "blocks")).option("compression", "none").saveAsTable(name)
+    source.mapInArrow(write, BLOCK.format(source.schema["flag"].dataType.simpleString())).repartition(buckets, "block").write.bucketBy(buckets, "block").option("path", run_folder(spark, "blocks")).option("compression", "none").saveAsTable(name)
     blocks = spark.table(name)
     blocks.schema  # resolved now, so the name is no longer needed; the files stay
     spark.sql(f"DROP TABLE {name}")
@@ -106,7 +107,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], answers: list[tuple[str, type]])
             data = np.frombuffer(zstandard.decompress(row["text"].as_py()), np.uint8)
             offsets = np.concatenate([[0], row["ends"].values.to_numpy()]).astype(np.int64)
             given = [np.concatenate([np.zeros(0, kind), *(unsqueeze(x["data"], kind) for x in sorted(row[name].as_py() or [], key=lambda x: x["shard"]))]) for name, kind in answers]
-            yield row["block"].as_py(), Block(row["doc_ids"].as_py(), np.array(row["flags"].as_py(), bool), data, offsets), given
+            yield row["block"].as_py(), Block(row["doc_ids"].as_py(), row["flags"].values.to_numpy(zero_copy_only=False), data, offsets), given
 
 
 def ask(

@@ -1,9 +1,10 @@
 """Rejects documents by simple counts and by their perplexity.
 
-The language model is a modified Kneser-Ney model of byte n-grams. Spark counts them over
-all documents; the model is a sorted array of keys and one of probabilities for each order.
-A key is the n-gram itself, so there are at most 256 to the power of the order, however
-large the corpus: at the default order of 3 the whole model fits a broadcast.
+The language model is a modified Kneser-Ney model of word n-grams, in which A-Z and a-z differ.
+All documents are counted. Counts and contexts lie in shards by the hash of the n-gram (see
+``blocks``), so the model grows with the corpus and no task holds it whole. The discounts stand
+in for what a document adds to its own counts. With longer n-grams they do so less well: rare
+words then predict each other, and poor documents come to look like good ones.
 
 A document passes if its perplexity lies within its language's band: the median over the
 language's documents that pass the simple rules, plus and minus ``BAND_WIDTH`` median
@@ -18,20 +19,17 @@ get their own result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.sizing import broadcast_if_small, written_once
-from ..session import run_folder
-from .textbytes import SPACED, byte_class, mix, slices, split_words
+from . import blocks
+from .textbytes import SPACED, byte_class, distinct, mix, split_words, token_grams
 
-ORDER = 3
-BAND_WIDTH = 8.0
+ORDER = 2
+BAND_WIDTH = 5.0
 BAND_DOCS = 10
 
 #: Fewest words, and most repeated words in a hundred.
@@ -40,93 +38,98 @@ MAX_REPEAT_PERCENT = 50
 
 _LINES = byte_class(b"\n")
 _SYMBOLS = ~byte_class(b"#*$%&|<>")
-RULES = "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint, nats: double, n_scored: bigint>"
-
-
-@dataclass
-class KneserNey:
-    """Keys of each order in ascending order, and for each the probability of its last byte
-    after the others; ``weights`` holds what a context leaves to the next lower order."""
-
-    keys: list[np.ndarray]
-    probabilities: list[np.ndarray]
-    contexts: list[np.ndarray]
-    weights: list[np.ndarray]
-
-    def log_probabilities(self, data: np.ndarray) -> np.ndarray:
-        """The natural logarithm for each byte that has a whole context before it."""
-        n = len(self.keys)
-        key = packed(data, n)
-        p = np.full(len(key), 1 / 256, np.float32)
-        for k in range(n):
-            own = key & np.uint32(256 ** (k + 1) - 1)
-            found, at = _find(self.keys[k], own)
-            known, context = _find(self.contexts[k], own >> np.uint32(8))
-            p = np.where(found, self.probabilities[k][at], np.where(known, self.weights[k][context], 1) * p)
-        return np.log(p)
-
-
-def packed(data: np.ndarray, n: int) -> np.ndarray:
-    """Each n consecutive bytes as one number."""
-    key = np.zeros(max(0, len(data) - n + 1), np.uint32)
-    for k in range(n):
-        key = key << np.uint32(8) | data[k : k + len(key)]
-    return key
-
-
-def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return known[at] == wanted, at
-
-
-def fit(keys: np.ndarray, counts: np.ndarray, order: int) -> KneserNey:
-    """The model of the counted n-grams of the highest order, given in ascending order. Lower
-    orders count in how many different contexts an n-gram was seen."""
-    levels = [(keys, counts.astype(np.float64))]
-    for n in range(order - 1, 0, -1):
-        levels.append(np.unique(levels[-1][0] & np.uint32(256**n - 1), return_counts=True))
-    model = KneserNey([], [], [], [])
-    for grams, seen in reversed(levels):
-        n1, n2, n3, n4 = (max(1, int((seen == c).sum())) for c in (1, 2, 3, 4))
+RULES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, nats double, n_scored long"
+
+
+#: What is known of an n-gram: twice its count, and one more in the block that speaks for it;
+#: the counts of all that follows it, and what the discounts take from them.
+KNOWN = np.dtype([("n", np.uint64), ("total", np.uint64), ("taken", np.float64)])
+
+
+def combine(starts: np.ndarray, n: np.ndarray, total: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    known = np.empty(len(starts), KNOWN)
+    known["n"] = 2 * np.add.reduceat(n, starts)
+    known["total"] = np.add.reduceat(total, starts)
+    known["taken"] = np.add.reduceat(taken, starts)
+    known = np.repeat(known, np.diff(np.append(starts, len(n))))
+    known["n"][starts] += np.uint64(1)
+    return known
+
+
+def count_summary(keys: np.ndarray, starts: np.ndarray, n: np.ndarray, *_: np.ndarray) -> bytes:
+    """The total of all counts, how many there are, and how many are 1, 2, 3 and 4."""
+    total = np.add.reduceat(n, starts).astype(np.int64)
+    total = total[total > 0]
+    return np.array([total.sum(), len(total), *np.bincount(np.minimum(total, 5), minlength=6)[1:5]], np.int64).tobytes()
+
+
+class Discounts:
+    """What is taken from the counts of one length, from the totals of the summaries."""
+
+    def __init__(self, summaries: list[bytes]):
+        self.total, self.distinct, *seen = sum((np.frombuffer(s, np.int64) for s in summaries), np.zeros(6, np.int64)).tolist()
+        n1, n2, n3, n4 = (max(1, n) for n in seen)
         y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.99, 1.99, 2.99])
-        taken = discounts[np.minimum(seen, 3).astype(int)]
-        contexts, of = np.unique(grams >> np.uint32(8), return_inverse=True)
-        total = np.bincount(of, seen)
-        weight = np.bincount(of, taken) / total
-        lower = np.full(len(grams), 1 / 256)
-        if model.keys:
-            lower = model.probabilities[-1][_find(model.keys[-1], grams & np.uint32(256 ** len(model.keys) - 1))[1]]
-        model.keys.append(grams)
-        model.probabilities.append(((seen - taken) / total[of] + weight[of] * lower).astype(np.float32))
-        model.contexts.append(contexts)
-        model.weights.append(weight.astype(np.float32))
-    return model
-
-
-def count_and_fit(docs: DataFrame, order: int = ORDER) -> KneserNey | None:
-    """The model of all texts; none if no text has ``order`` bytes."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        for batch in batches:
-            for _, data, offsets in slices(batch.column("text")):
-                keys, n = np.unique(packed(data, order)[_whole(offsets, order)], return_counts=True, sorted=True)
-                keys, of = np.unique(np.concatenate([total[0], keys]), return_inverse=True)
-                total = keys, np.bincount(of, np.concatenate([total[1], n])).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(total[0], pa.int64()), pa.array(total[1])], ["gram", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow().sort_by("gram")
-    return fit(counts["gram"].to_numpy().astype(np.uint32), counts["n"].to_numpy(), order) if len(counts) else None
-
-
-def _whole(offsets: np.ndarray, n: int) -> np.ndarray:
-    """Where n bytes of one text begin."""
-    keep = np.ones(max(0, offsets[-1] - n + 1), bool)
-    for k in range(1, n):
-        crossing = offsets[1:-1] - k
-        keep[crossing[(crossing >= 0) & (crossing < len(keep))]] = False
-    return np.flatnonzero(keep)
+        self.by_count = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.99, 1.99, 2.99])
+        self.taken = float(self.by_count[1:] @ [seen[0], seen[1], self.distinct - seen[0] - seen[1]])
+
+    def __call__(self, counts: np.ndarray) -> np.ndarray:
+        return self.by_count[np.minimum(counts, 3).astype(int)]
+
+
+def asked(grams: list[np.ndarray], contexts: list[np.ndarray], k: int) -> np.ndarray:
+    """The distinct n-grams of k tokens in a block, and what longer ones have before their last."""
+    return distinct(np.concatenate([grams[k - 1], *contexts[k : k + 1]]))
+
+
+def count_question(order: int, k: int, above: Discounts | None):
+    """Asks for the n-grams of k tokens. The longest are counted as they occur; of shorter ones
+    counts how many different tokens stand before them. ``above`` is for those one token longer."""
+
+    def question(block: blocks.Block, *longer: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        grams, contexts, _ = token_grams(block.data, block.offsets, order, fold=False)
+        if above is None:
+            keys, n = np.unique(grams[-1], return_counts=True)
+            return keys, [n.astype(np.uint64), np.zeros(len(keys), np.uint64), np.zeros(len(keys))]
+        keys = asked(grams, contexts, k)
+        each, one = np.unique(grams[k], return_index=True)
+        known = longer[-1]["n"][np.searchsorted(asked(grams, contexts, k + 1), each)]
+        own = known & np.uint64(1) == 1
+        one, counts = one[own], known[own] >> np.uint64(1)
+        end, context = np.searchsorted(keys, grams[k - 1][one]), np.searchsorted(keys, contexts[k][one])
+        n, total = np.bincount(end, minlength=len(keys)), np.bincount(context, counts, len(keys))
+        return keys, [n.astype(np.uint64), total.astype(np.uint64), np.bincount(context, above(counts), len(keys))]
+
+    return question
+
+
+def measure_all(docs: DataFrame, order: int, lang: Column) -> DataFrame:
+    """``doc_id``, ``lang``, and the ``RULES`` of each document."""
+    packed, shards = blocks.pack(docs, lang)
+    discounts: dict[int, Discounts] = {}
+    answers: list[tuple[str, type]] = []
+    for k in range(order, 0, -1):
+        packed, summaries = blocks.ask(packed, shards, f"grams{k}", count_question(order, k, discounts.get(k + 1)), combine, answers, count_summary)
+        answers = [*answers, (f"grams{k}", KNOWN)]
+        discounts[k] = Discounts(summaries)
+
+    def result(block: blocks.Block, *known: np.ndarray) -> pa.RecordBatch:
+        grams, contexts, first = token_grams(block.data, block.offsets, order, fold=False)
+        p = np.full(len(grams[0]), 1 / (discounts[1].distinct + 1))
+        total, taken = discounts[1].total, discounts[1].taken
+        for k in range(1, order + 1):
+            own = known[order - k]
+            n = own["n"][np.searchsorted(asked(grams, contexts, k), grams[k - 1])] >> np.uint64(1)
+            if k > 1:
+                about = known[order - k + 1][np.searchsorted(asked(grams, contexts, k - 1), contexts[k - 1])]
+                total, taken = about["total"], about["taken"]
+            p = (n - discounts[k](n) + taken * p) / total
+        counts = measure(block.data, block.offsets)
+        scored = np.where(counts[0] > 0, np.diff(first), 0)
+        columns = [pa.array(block.doc_ids, pa.int64()), pa.array(block.flags, pa.string()), *map(pa.array, (*counts, np.add.reduceat(-np.log(p), first[:-1]), scored))]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *(x.split()[0] for x in RULES.split(", "))])
+
+    return blocks.conclude(packed, result, f"doc_id long, lang string, {RULES}", answers)
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -134,33 +137,23 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
 
 
-def measure(texts: pa.Array, model: KneserNey | None, order: int) -> pa.Array:
-    """The counts of each text, and its negative log probability."""
-    found = []
-    for _, data, offsets in slices(texts):
-        words = split_words(data, offsets, SPACED)
-        n = len(offsets) - 1
-        at, grams = words.grams(words.hashes(fold=False), 3)
-        twice = at[_repeated(grams, words.text_of[at])[0]]
-        covered = np.zeros(len(words.starts) + 3, bool)
-        for k in range(3):
-            covered[twice + k] = True
-        lines = split_words(data, offsets, _LINES)
-        spaced = np.concatenate([[0], np.cumsum(SPACED[data])])
-        with_word = np.flatnonzero(spaced[lines.ends] > spaced[lines.starts])
-        of_line = lines.text_of[with_word]
-        later = _repeated(lines.hashes(fold=False)[with_word], of_line)[1]
-        nats, scored = np.zeros(n), np.zeros(n, np.int64)
-        if model is not None and len(data) >= order:
-            whole = _whole(offsets, order)
-            text = np.searchsorted(offsets, whole, "right") - 1
-            nats = np.bincount(text, -model.log_probabilities(data)[whole], n)
-            scored = np.bincount(text, minlength=n)
-        found.append([words.counts, _sums(SPACED[data] & (data & 0xC0 != 0x80), offsets), _sums(_SYMBOLS[data], offsets),
-                      np.bincount(of_line[later], minlength=n), _sums(covered[: len(words.starts)], words.first), nats, scored])
-    names = [x.split(":")[0].strip() for x in RULES[7:-1].split(",")]
-    columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0)] * len(names)
-    return pa.StructArray.from_arrays([pa.array(c, pa.float64() if name == "nats" else pa.int64()) for name, c in zip(names, columns, strict=True)], names)
+def measure(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """The counts of each text."""
+    words = split_words(data, offsets, SPACED)
+    n = len(offsets) - 1
+    at, grams = words.grams(words.hashes(fold=False), 3)
+    twice = at[_repeated(grams, words.text_of[at])[0]]
+    covered = np.zeros(len(words.starts) + 3, bool)
+    for k in range(3):
+        covered[twice + k] = True
+    lines = split_words(data, offsets, _LINES)
+    spaced = np.concatenate([[0], np.cumsum(SPACED[data])])
+    with_word = np.flatnonzero(spaced[lines.ends] > spaced[lines.starts])
+    of_line = lines.text_of[with_word]
+    later = _repeated(lines.hashes(fold=False)[with_word], of_line)[1]
+    counts = [words.counts, _sums(SPACED[data] & (data & 0xC0 != 0x80), offsets), _sums(_SYMBOLS[data], offsets),
+              np.bincount(of_line[later], minlength=n), _sums(covered[: len(words.starts)], words.first)]
+    return [c.astype(np.int64) for c in counts]
 
 
 def _repeated(hashes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,16 +164,10 @@ def _repeated(hashes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def apply_rules(docs: DataFrame, order: int = ORDER, band_width: float = BAND_WIDTH, lang: Column | None = None) -> DataFrame:
-    """``doc_id``, the counts, ``base_failed``, ``perplexity`` (of a byte) and ``kept``."""
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(count_and_fit(docs, order))
-    rules = F.arrow_udf(lambda texts: measure(texts, model.value, order), RULES)(F.col("text"))
-    failed = (F.col("r.n_words") < MIN_WORDS) | (100 * F.col("r.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("r.n_words"))
-    path = run_folder(spark, "quality-rules")
-    docs.select("doc_id", F.coalesce(lang if lang is not None else F.col("lang"), F.lit("")).alias("lang"), rules.alias("r")).select(
-        "doc_id", "lang", "r.*", failed.alias("base_failed"), F.try_divide("r.nats", "r.n_scored").alias("log_perplexity")
-    ).write.parquet(path)
-    scored = spark.read.parquet(path)
+    """``doc_id``, the counts, ``base_failed``, ``perplexity`` (of a word) and ``kept``."""
+    measured = measure_all(docs, order, F.coalesce(lang if lang is not None else F.col("lang"), F.lit("")))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    scored = written_once(measured.withColumns({"base_failed": failed, "log_perplexity": F.try_divide("nats", "n_scored")}), "quality-rules")
     return scored.join(broadcast_if_small(bands(scored, band_width)), "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(True))).alias("kept"),

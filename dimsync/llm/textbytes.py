@@ -23,6 +23,7 @@ _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _GRAM_BASE = 0xD6E8FEB86659FD93 | 1
+_END, _START = np.uint64(0x0E4D), np.uint64(0x57A7)
 
 
 def byte_class(excluded: bytes) -> np.ndarray:
@@ -134,6 +135,27 @@ def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
     return Words(data, offsets, starts, np.flatnonzero((kind != 0) & (kind != after)) + 1, np.searchsorted(starts, offsets))
 
 
+def token_grams(data: np.ndarray, offsets: np.ndarray, n: int, fold: bool = True) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """What language models count: the tokens of a text are its words and one end token.
+
+    ``grams[k]`` has for each token the hash of the k + 1 tokens up to it, ``contexts[k]`` that
+    of the k tokens before it; start tokens stand before each text. Last comes where each
+    text's tokens begin."""
+    words = split_words(data, offsets, SPACED)
+    texts = len(words.counts)
+    token = np.full(len(words.starts) + texts, _END)
+    token[np.arange(len(words.starts)) + words.text_of] = words.hashes(fold)
+    first = words.first + np.arange(texts + 1)
+    grams, contexts, outside = [mix(token)], [np.zeros_like(token)], mix(np.array([_START]))
+    for _ in range(1, n):
+        before = np.roll(grams[-1], 1)
+        before[first[:-1]] = outside
+        contexts.append(before)
+        grams.append(mix(before * np.uint64(_BASE) + token))
+        outside = mix(outside * np.uint64(_BASE) + _START)
+    return grams, contexts, first
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, one after another, and where each begins (and the last ends)."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")

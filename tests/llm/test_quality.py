@@ -44,13 +44,48 @@ def test_probabilities_after_each_context_sum_to_one(spark):
     assert (p > 0).all()
 
 
-def test_kneser_ney_sums_to_one():
-    data = np.frombuffer(b"the cat sat on the mat and the rat ate the other cat " * 3, np.uint8)
-    keys, counts = np.unique(quality_rules.packed(data, 3), return_counts=True)
-    model = quality_rules.fit(keys, counts, 3)
-    for context in (b"th", b"e ", b"zz"):
-        texts = np.concatenate([np.frombuffer(context + bytes([b]), np.uint8) for b in range(256)])
-        assert np.exp(model.log_probabilities(texts)[::3]).sum() == pytest.approx(1, abs=1e-4)
+def plain_kneser_ney(texts, order):
+    """The probability of a token after a context, with plain dictionaries."""
+    counts = Counter(t[i : i + order] for t in texts for i in range(len(t) - order + 1))
+    levels = [counts]
+    for _ in range(1, order):
+        levels.insert(0, Counter(g[1:] for g in levels[0]))
+    tables = []
+    for level in levels:
+        n1, n2, n3, n4 = (max(1, sum(c == k for c in level.values())) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        found = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+        off = [0, *(min(max(d, 0.1), k + 0.99) for k, d in enumerate(found))]
+        total, taken = Counter(), Counter()
+        for g, c in level.items():
+            total[g[:-1]] += c
+            taken[g[:-1]] += off[min(c, 3)]
+        tables.append((level, off, total, taken))
+
+    def p(gram):
+        if not gram:
+            return 1 / (len(levels[0]) + 1)
+        level, off, total, taken = tables[len(gram) - 1]
+        if not total[gram[:-1]]:
+            return p(gram[1:])
+        c = level[gram]
+        return (c - off[min(c, 3)] + taken[gram[:-1]] * p(gram[1:])) / total[gram[:-1]]
+
+    return p, [g[0] for g in levels[0]]
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_kneser_ney_against_plain_loops(docs, rows, order):
+    texts = [("<",) * (order - 1) + (*WORD.findall(r[1] or ""), ">") for r in rows]
+    p, words = plain_kneser_ney(texts, order)
+    for context in [t[i : i + order - 1] for t in texts[:3] for i in range(3)]:
+        assert sum(p((*context, w)) for w in [*words, "unknown"]) == pytest.approx(1)
+    expected = Counter()
+    for r, t in zip(rows, texts, strict=True):
+        grams = [t[i : i + order] for i in range(len(t) - order + 1)]
+        expected[r[0], round(sum(-math.log(p(g)) for g in grams) / len(grams), 6) if len(grams) > 1 else None] += 1
+    found = quality_rules.apply_rules(docs, order).collect()
+    assert Counter((r["doc_id"], r["perplexity"] and round(math.log(r["perplexity"]), 6)) for r in found) == expected
 
 
 def test_rule_counts(docs, rows):
