@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -26,7 +27,7 @@ def test_counts_and_base_scores(docs, rows):
 
 
 def test_probabilities_after_each_context_sum_to_one(spark):
-    """Texts of one and two words give the model's probabilities away. With p(b) for b at the
+    """Texts of one and two words give the probabilities of a model of pairs away. With p(b) for b at the
     start of a text, one(b) = p(b) P(end | b) and two(a, b) = p(a) P(b | a) P(end | b). If all
     that may follow a has a sum of one, then p(a) = one(a) + the sum over b of two(a, b) p(b) /
     one(b); and the p(b) and an empty text's probability have a sum of one."""
@@ -34,7 +35,7 @@ def test_probabilities_after_each_context_sum_to_one(spark):
     words = ["a", "b", "c", "d", "e", "f", "g", "unknown"]
     asked = ["", *words, *(f"{a} {b}" for a in words for b in words)]
     docs = spark.createDataFrame(train + [(1000 + i, t) for i, t in enumerate(asked)], "doc_id long, text string")
-    scores = {r["doc_id"]: 10 ** r["score"] for r in language_model.score(docs, F.col("doc_id") >= 1000).collect()}
+    scores = {r["doc_id"]: 10 ** r["score"] for r in language_model.score(docs, F.col("doc_id") >= 1000, order=2).collect()}
     empty, *rest = (scores[1000 + i] for i in range(len(asked)))
     one, two = np.array(rest[: len(words)]), np.array(rest[len(words) :]).reshape(len(words), -1)
     equations = np.vstack([np.eye(len(words)) - two / one, np.ones(len(words))])
@@ -44,6 +45,46 @@ def test_probabilities_after_each_context_sum_to_one(spark):
     assert (p > 0).all()
 
 
+def plain_katz(texts, order):
+    """The probability of a token after a context, with plain dictionaries."""
+    seen = [Counter(t[i - k : i + 1] for t in texts for i in range(order - 1, len(t))) for k in range(order)]
+    keep = [language_model.good_turing(np.array([sum(c == r for c in s.values()) for r in range(1, 7)])) for s in seen]
+    kept = lambda gram: keep[len(gram) - 1][min(seen[len(gram) - 1][gram], 6)] * seen[len(gram) - 1][gram]
+
+    @cache
+    def context(h):
+        """The total after h, and the weight of what was not seen after it."""
+        after = [g for g in seen[len(h)] if g[:-1] == h]
+        total, left = sum(seen[len(h)][g] for g in after), sum(map(kept, after))
+        total += total - left < 1e-9 * max(total, 1)
+        if not h:
+            return total, 1 - left / total
+        return total, (1 - left / total) / (1 - sum(p(g[1:]) for g in after)) if after else 1
+
+    @cache
+    def p(gram):
+        total, weight = context(gram[:-1])
+        if seen[len(gram) - 1][gram]:
+            return kept(gram) / total
+        return weight * p(gram[1:]) if len(gram) > 1 else weight
+
+    return p, [g[0] for g in seen[0]]
+
+
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_katz_backs_off_step_by_step(spark, order):
+    r = np.random.default_rng(8)
+    texts = [" ".join(r.choice(list("abcdefghijklmnop"), r.integers(0, 9), p=np.arange(16, 0, -1) / 136)) for _ in range(300)]
+    tokens = [("<",) * (order - 1) + (*t.split(), ">") for t in texts]
+    p, words = plain_katz(tokens[:200], order)
+    for t in tokens[200:220]:
+        assert sum(p((*t[: order - 1], w)) for w in [*words, "unknown"]) == pytest.approx(1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    options = {} if order == 3 else {"order": order}
+    found = {r["doc_id"]: r["score"] for r in language_model.score(docs, F.col("doc_id") >= 200, **options).collect()}
+    assert found == pytest.approx({i: sum(math.log10(p(t[j - order + 1 : j + 1])) for j in range(order - 1, len(t))) for i, t in enumerate(tokens)})
+
+
 def plain_kneser_ney(texts, order):
     """The probability of a token after a context, with plain dictionaries."""
     counts = Counter(t[i : i + order] for t in texts for i in range(len(t) - order + 1))
