@@ -9,7 +9,8 @@ Benchmarks are small, but their size is checked: beyond ``MAX_PART_BYTES`` of te
 items are dealt into parts of at most that size, and the documents pass once for each.
 
 A null or empty text has no words and is never hit. Repeated documents each get their own
-result, and repeated items count once each. Without items nothing is hit.
+result, and repeated items count once each. Without items nothing is hit. The passages of an
+item without an id are hit like others, but it is not in the list of items.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 class Windows:
     """The windows of some items, by length and hash."""
 
-    def __init__(self, items: list[tuple[str, str]], window_words: int):
+    def __init__(self, items: list[tuple[str | None, str]], window_words: int):
         self.names = [name for name, _ in items]
         found: dict[int, dict[int, dict[bytes, set[int]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
         for first, data, offsets in slices(pa.array([text for _, text in items], pa.string())):
@@ -82,7 +83,7 @@ def overlaps(texts: pa.Array, earlier: pa.Array | None, windows: Windows) -> pa.
                 if who := windows.by_length[n][int(grams[k])].get(window_text(words, i, n)):
                     change[i] += 1
                     change[i + n] -= 1
-                    items[int(words.text_of[i])].update(windows.names[x] for x in who)
+                    items[int(words.text_of[i])].update(name for x in who if (name := windows.names[x]) is not None)
         hit = np.cumsum(change[:-1]) > 0
         text_of = words.text_of
         joined = np.zeros(len(hit), bool)
@@ -109,7 +110,7 @@ def find_overlaps(
     occurring window), the byte spans ``starts``/``ends`` of the hit passages, and
     ``items``, the ids of the items with occurring windows, sorted as text."""
     spark = docs.sparkSession
-    items = items.select(F.col(item_id).cast("string").alias("name"), F.col(item_text).alias("text")).where("name is not null and text is not null")
+    items = items.select(F.col(item_id).cast("string").alias("name"), F.col(item_text).alias("text")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 if size <= MAX_PART_BYTES else 2 * size // MAX_PART_BYTES + 1
     for part in range(parts):

@@ -118,3 +118,12 @@ def test_benchmark_in_parts_gives_the_same(spark, docs, rows, monkeypatch):
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert find_near_duplicates(none).count() == find_repeats(none).count() == 0
+
+
+def test_items_without_an_id_are_found(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, f"before {passage} after"), (2, "something else")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage), ("named", "not in any document")], "item_id string, text string")
+    found = {r["doc_id"]: r["overlap"] for r in find_overlaps(docs, items).collect()}
+    assert (found[1]["n_hit"], found[1]["items"], found[2]["n_hit"]) == (20, [], 0)
+    assert [r["doc_id"] for r in drop_contaminated(docs, items).collect()] == [2]
