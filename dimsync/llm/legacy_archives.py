@@ -9,8 +9,10 @@ Of records with equal payloads of ``min_revisit_bytes`` or more, the one with th
 ``order`` is written in full; the others become revisits that refer to it. Files are gzipped
 record by record, as WARC readers expect.
 
-An archive that is null or empty has no records. One that is cut short or malformed ends at
-its last whole record. A record that is not an HTTP response is kept as a resource.
+Archives may be gzipped, as a whole or record by record. One that is null or empty has no
+records. After a malformed header line or a wrong length, reading goes on at the next line that
+is a header; ``skipped_ranges`` tells what was left out. A record that is not an HTTP response
+is kept as a resource.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,6 +42,15 @@ RECORDS = "record_id string, target_uri string, ip string, date string, media_ty
 WARC_RECORDS = "record_id string, type string, target_uri string, date string, payload_digest string, payload_bytes long, refers_to string, http_headers map<string,string>, payload binary"
 
 
+SKIPPED = "path string, begin long, end long, gzipped boolean"
+
+_GZIP = b"\x1f\x8b\x08"
+
+#: A header line of either version: a URL, an IP address, a date, and the rest up to a length.
+_HEADER = re.compile(rb"\S[^\n]* [0-9A-Fa-f.:]+ \d{8,14} ([^\n]*?\d+)\r?$", re.MULTILINE)
+_HEADER_LINE = re.compile(b"^" + _HEADER.pattern, re.MULTILINE)
+
+
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -53,25 +65,81 @@ def split_http(block: bytes) -> tuple[dict[str, str] | None, int]:
     return {name.strip().lower(): value.strip() for name, value in fields}, end.end() if end else len(block)
 
 
-def arc_records(content: bytes) -> Iterator[tuple[int, list[str], bytes]]:
+def unzipped(content: bytes, skipped: list[tuple[int, int, bool]]) -> bytes:
+    """The content of all gzip members, or the content itself if it is not gzipped."""
+    if not content.startswith(_GZIP):
+        return content
+    parts, at = [], 0
+    while at < len(content):
+        member, part, end = zlib.decompressobj(31), [], at
+        try:
+            while not member.eof and end < len(content):
+                part.append(member.decompress(content[end : end + 32_768]))
+                end = min(end + 32_768, len(content))
+        except zlib.error:
+            pass
+        if member.eof:
+            parts += part
+            end -= len(member.unused_data)
+        else:
+            end = content.find(_GZIP, at + 1)
+            end = len(content) if end < 0 else end
+            skipped.append((at, end, True))
+        at = end
+    return b"".join(parts)
+
+
+def arc_records(content: bytes, skipped: list[tuple[int, int, bool]] | None = None) -> Iterator[tuple[int, list[str], bytes]]:
     """Position, header fields and block of each record after the version block. The fields
-    are the URL, IP address, date and media type, whatever the version."""
+    are the URL, IP address, date and media type, whatever the version. Byte ranges without a
+    readable record are added to ``skipped``, with whether they count gzipped bytes."""
+    skipped = [] if skipped is None else skipped
+    content = unzipped(content, skipped)
     at, fields = 0, 5
+
+    def past_newlines(i: int) -> int:
+        while content[i : i + 1] in (b"\n", b"\r"):
+            i += 1
+        return i
+
     while at < len(content):
-        if (end := content.find(b"\n", at)) < 0:
-            return
-        line = content[at:end].decode("utf-8", "replace").rstrip("\r").rsplit(" ", fields - 1)
-        if len(line) < fields or not line[-1].isdecimal() or end + 1 + int(line[-1]) > len(content):
-            return
-        block = content[end + 1 : end + 1 + int(line[-1])]
-        if at == 0 and line[0].startswith("filedesc:"):
-            version = re.match(rb"(\d+) ", block)
+        end = content.find(b"\n", at)
+        line = content[at : max(end, at)].decode("utf-8", "replace").rstrip("\r").rsplit(" ", fields - 1)
+        begin = end + 1
+        whole = end >= 0 and len(line) == fields and line[-1].isdecimal() and begin + int(line[-1]) <= len(content)
+        if whole:
+            stop = begin + int(line[-1])
+            after = past_newlines(stop)
+            if after < len(content) and not _HEADER.match(content, after):
+                # Either this length is wrong or the next header is malformed.
+                whole = after > stop and not _HEADER_LINE.search(content, begin, stop)
+        if not whole:
+            found = _HEADER_LINE.search(content, begin) if end >= 0 else None
+            after = found.start() if found else len(content)
+            skipped.append((at, after, False))
+            if at == 0 and found:  # without a version block, the first header tells the version
+                fields = ARC_FIELDS[2 if found[1].count(b" ") >= 6 else 1]
+        elif line[0].startswith("filedesc:"):
+            version = re.match(rb"(\d+) ", content[begin:stop])
             fields = ARC_FIELDS.get(int(version[1]) if version else 1, 5)
         else:
-            yield at, line[:4], block
-        at = end + 1 + len(block)
-        while content[at : at + 1] in (b"\n", b"\r"):
-            at += 1
+            yield at, line[:4], content[begin:stop]
+        at = after
+
+
+def skipped_ranges(archives: DataFrame) -> DataFrame:
+    """The byte ranges of ARC archives in which no record could be read: ``path``, ``begin``,
+    ``end``, and ``gzipped``, whether they count the bytes of the file or of what is in it."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
+                skipped: list[tuple[int, int, bool]] = []
+                for _ in arc_records(content.as_py() or b"", skipped):
+                    pass
+                yield _batch([(path, *x) for x in skipped], ["path", "begin", "end", "gzipped"], SKIPPED)
+
+    return archives.select("path", "content").mapInArrow(find, SKIPPED)
 
 
 def warc_date(date: str) -> str:
@@ -105,7 +173,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInArrow(parse, RECORDS)
 
 
-_ARROW = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary(), "map<string,string>": pa.map_(pa.string(), pa.string())}
+_ARROW = {"string": pa.string(), "boolean": pa.bool_(), "long": pa.int64(), "binary": pa.binary(), "map<string,string>": pa.map_(pa.string(), pa.string())}
 
 
 def _batch(rows: list[tuple], names: list[str], schema: str) -> pa.RecordBatch:
