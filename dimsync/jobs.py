@@ -21,7 +21,7 @@ from .plans import snapshots as S
 from .plans import source_rows as W
 from .plans import store
 from .plans.replay import SyncLog
-from .plans.sync import run_sync
+from .plans.sync import create_tables, run_sync
 from .session import run_folder
 from .sources.rules import rule_preload
 from .sources.tables import read_table
@@ -194,16 +194,15 @@ def dimension_snapshot_refresh(spark: SparkSession, root: str, n_batches: int =
 # ---- table lifecycle ----------------------------------------------------------
 
 def table_lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root).table_events
+    """The creates and drops of dimension tables, in order."""
+    return load(spark, root).table_events.drop("exists")
 
 
 def create_dimension_table(spark: SparkSession, root: str) -> DataFrame:
-    """Creates, with whether the table existed; the created tables are written to the
-    table registry, readable as empty."""
+    """Creates, with whether the table existed. The tables that exist at the end are written:
+    new ones are readable as empty, the others keep the stored rows that no drop removed."""
     log = load(spark, root)
-    out = run_folder(spark, "create_dimension_table")
-    store.write_tables(log.live_tables, out)
-    store.write_cells(read_table(spark, root, "dim_cells").limit(0), out)
+    create_tables(log, run_folder(spark, "create_dimension_table"))
     return log.table_events.where(F.col("action") == T.CREATE).select(
         "seq", "step", "sink_table", "families", "existed"
     )

@@ -4,8 +4,9 @@ Tables in the stored cells exist at start. Before every seq each sink table of t
 preloaded rules is created. Then per rule event: ``r``/``c`` create ``after``'s
 table (step 1); ``d`` drops ``before``'s table (step 0); any other op drops
 ``before``'s table, then creates ``after``'s. A create keeps an existing table and
-its rows; a drop removes all of its cells, and the table stays live (empty) while a
-rule in force names it. All inputs here are rule-sized.
+its rows; a drop removes all of its cells, and the table stays (empty) if a rule in
+force right after the drop names it. Then it stays until its next drop, wherever that
+rule points later. All inputs here are rule-sized.
 """
 
 from __future__ import annotations
@@ -55,50 +56,42 @@ def _raw_events(rule_log: DataFrame, preload: DataFrame | None) -> DataFrame:
     )
 
 
-def _named_just_before(events: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per event, whether some rule in force just before it names its table.
+def _named_after(drops: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per drop, whether a rule in force right after it names its table.
 
-    An event half is (s, step): a removal half is step 0, a set half step 1. A version
-    is in force just before (s, step) when it was set before s and the touch that ends
-    it, (valid_to, valid_to_step), does not come before (s, step): a version removed by
-    the delete half of an update is gone before its create half, while one replaced by
-    the set half is still in force then."""
+    A drop belongs to the half of its rule message that removes a rule (step 0). In force after
+    it is every version set earlier, but for those that ended earlier or in that half; one that
+    the setting half (step 1) replaces is still in force."""
     v = bounded(versions.select(
         F.col("sink_table").alias("_vt"), F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vto"),
         F.col("valid_to_step").alias("_vts"),
     ), versions)
     s = F.col("seq")
-    after_from = F.col("_vf").isNull() | (F.col("_vf") < s)
-    before_to = (
-        F.col("_vto").isNull() | (F.col("_vto") > s)
-        | ((F.col("_vto") == s) & (F.col("_vts") >= F.col("step")))
-    )
-    joined = events.join(
-        broadcast_if_small(v), (F.col("sink_table") == F.col("_vt")) & s.isNotNull() & after_from & before_to, "left"
-    )
+    set_before = F.col("_vf").isNull() | (F.col("_vf") < s)
+    stays = F.col("_vto").isNull() | (F.col("_vto") > s) | ((F.col("_vto") == s) & (F.col("_vts") > F.col("step")))
+    joined = drops.join(broadcast_if_small(v), (F.col("sink_table") == F.col("_vt")) & set_before & stays, "left")
     return joined.groupBy("seq", "step", "sink_table").agg(F.max(F.col("_vt").isNotNull()).alias("named"))
 
 
 def table_events(rule_log: DataFrame, preload: DataFrame | None, base_tables: DataFrame,
                  versions: DataFrame) -> DataFrame:
-    """Ordered creates and drops with ``existed``: whether the table existed just before.
+    """Ordered creates and drops with whether the table ``existed`` just before and ``exists``
+    just after. That state is carried from event to event: a create makes a table exist, a drop
+    ends it unless a rule in force right after the drop names it, and nothing else changes it.
 
-    Columns: seq, step, action, sink_table, families, existed."""
+    Columns: seq, step, action, sink_table, families, existed, exists."""
     events = _raw_events(rule_log, preload)
-    w = Window.partitionBy("sink_table").orderBy(seq_rank(F.col("seq")), F.col("step"))
-    events = events.withColumn("_prev", F.lag("action").over(w))
-    named = _named_just_before(events.select("seq", "step", "sink_table"), versions)
+    drops = events.where(F.col("action") == DROP).select("seq", "step", "sink_table")
+    named = _named_after(drops, versions)
     base = bounded(base_tables.select(F.col("sink_table").alias("_bt")).distinct(), base_tables)
-    out = (
+    known = (
         events.join(named, ["seq", "step", "sink_table"], "left")
         .join(broadcast_if_small(base), F.col("sink_table") == F.col("_bt"), "left")
+        .withColumn("exists", (F.col("action") == CREATE) | F.coalesce("named", F.lit(False)))
     )
-    existed = (
-        F.when(F.col("_prev") == CREATE, F.lit(True))
-        .when(F.col("_prev") == DROP, F.coalesce(F.col("named"), F.lit(False)))
-        .otherwise(F.col("_bt").isNotNull())
-    )
-    return out.select("seq", "step", "action", "sink_table", "families", existed.alias("existed"))
+    w = Window.partitionBy("sink_table").orderBy(seq_rank(F.col("seq")), F.col("step"))
+    existed = F.coalesce(F.lag("exists").over(w), F.col("_bt").isNotNull())
+    return known.select("seq", "step", "action", "sink_table", "families", existed.alias("existed"), "exists")
 
 
 def last_drops(events: DataFrame) -> DataFrame:
@@ -124,21 +117,10 @@ def latest_families(events: DataFrame) -> DataFrame:
     )
 
 
-def live_tables(events: DataFrame, base_tables: DataFrame, versions: DataFrame) -> DataFrame:
+def live_tables(events: DataFrame, base_tables: DataFrame) -> DataFrame:
     """Tables existing after all events, with the families of their latest create
     (null if never created)."""
-    base = base_tables.select("sink_table").distinct()
     order = F.struct(seq_rank(F.col("seq")).alias("r"), F.col("step").alias("s"))
-    last = events.groupBy("sink_table").agg(F.max_by("action", order).alias("last_action")).join(
-        latest_families(events), "sink_table", "left",
-    )
-    named_at_end = versions.where(F.col("valid_to").isNull()).select("sink_table").distinct() \
-        .withColumn("named", F.lit(True))
-    tables = base.unionByName(events.select("sink_table")).distinct()
-    out = tables.join(last, "sink_table", "left").join(named_at_end, "sink_table", "left")
-    live = (
-        F.when(F.col("last_action") == CREATE, F.lit(True))
-        .when(F.col("last_action") == DROP, F.coalesce(F.col("named"), F.lit(False)))
-        .otherwise(F.lit(True))
-    )
-    return out.where(live).select("sink_table", "families")
+    last = events.groupBy("sink_table").agg(F.max_by("exists", order).alias("exists"))
+    tables = base_tables.select("sink_table").distinct().join(last, "sink_table", "full")
+    return tables.where(F.coalesce("exists", F.lit(True))).select("sink_table").join(latest_families(events), "sink_table", "left")

@@ -103,8 +103,7 @@ class SyncLog:
 
     @cached_property
     def live_tables(self) -> DataFrame:
-        return bounded(T.live_tables(self.table_events, self.base_tables, self.versions),
-                       self.table_events, self.base_tables)
+        return bounded(T.live_tables(self.table_events, self.base_tables), self.table_events, self.base_tables)
 
     # ---- row path ----------------------------------------------------------
     # Rows repeated under one seq are copies. They are removed after decoding, so that only the

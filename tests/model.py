@@ -52,7 +52,7 @@ class Model:
         self.cells = {}
         for t, k, f, q, v in dim_cells:
             self.cells.setdefault(t, {}).setdefault(k, {})[(f, q)] = v
-        self.created = set(self.cells)   # tables whose last lifecycle event is a create
+        self.existing = set(self.cells)
         self.families = {}
         self.events = []                 # (seq, step, action, sink_table, existed)
         pre = {}
@@ -79,21 +79,22 @@ class Model:
             else:
                 self._row(seq, payload)
 
-    def is_live(self, table):
-        return table in self.created or any(r["sink_table"] == table for r in self.rules.values())
-
     def _create(self, seq, step, table, family):
         if table is None:
             return
-        self.events.append((seq, step, "create", table, self.is_live(table)))
-        self.created.add(table)
+        self.events.append((seq, step, "create", table, table in self.existing))
+        self.existing.add(table)
         self.families[table] = family.split(",") if family is not None else None
 
-    def _drop(self, table, seq):
+    def _remove(self, rule, seq):
+        """Take a rule away and drop its table, which stays if another rule names it now."""
+        self.rules.pop(rule["source_table"], None)
+        table = rule["sink_table"]
         if table is None:
             return
-        self.events.append((seq, 0, "drop", table, self.is_live(table)))
-        self.created.discard(table)
+        self.events.append((seq, 0, "drop", table, table in self.existing))
+        if not any(r["sink_table"] == table for r in self.rules.values()):
+            self.existing.discard(table)
         for k, cells in self.cells.get(table, {}).items():
             if cells:
                 self.wiped.append((seq, table, k, len(cells)))
@@ -107,13 +108,10 @@ class Model:
             self._create(seq, 1, after["sink_table"], after.get("sink_family"))
             self.rules[after["source_table"]] = {f: after.get(f) for f in FIELDS}
         elif op == "d":
-            # The drop happens with the rule still in the map, then the rule goes.
-            self._drop(before["sink_table"], seq)
-            self.rules.pop(before["source_table"], None)
+            self._remove(before, seq)
         else:
             if before is not None:
-                self._drop(before["sink_table"], seq)
-                self.rules.pop(before["source_table"], None)
+                self._remove(before, seq)
             self._create(seq, 1, after["sink_table"], after.get("sink_family"))
             self.rules[after["source_table"]] = {f: after.get(f) for f in FIELDS}
 
@@ -180,9 +178,7 @@ class Model:
 
     def live_tables(self):
         """(sink_table, families) of the tables that exist at the end."""
-        tables = {t for t in set(self.created) | set(self.families) | set(self.cells) if self.is_live(t)}
-        tables |= {t for t, rows in self.cells.items() if any(rows.values())}
-        return sorted((t, self.families.get(t)) for t in tables)
+        return sorted((t, self.families.get(t)) for t in self.existing)
 
     def rule_rows(self):
         return sorted(tuple(r[f] for f in FIELDS) for r in self.rules.values())
