@@ -7,7 +7,8 @@ source or sink table. It is broadcast only after its row count is known to be un
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest rule side (rows) that is broadcast to every task.
@@ -46,6 +47,13 @@ def bounded(df: DataFrame, *parents: DataFrame) -> DataFrame:
     return df
 
 
+def small_frame(spark: SparkSession, rows: pa.Table) -> DataFrame:
+    """Rule-sized rows that the driver holds, as a DataFrame of known size."""
+    df = spark.createDataFrame(rows)
+    setattr(df, _ROWS, rows.num_rows)
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_RULE_ROWS) -> DataFrame:
     """Broadcast a rule-sized DataFrame after checking that it is rule-sized."""
     n = known_rows(df)

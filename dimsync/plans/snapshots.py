@@ -1,18 +1,15 @@
-"""Snapshots of the dimension tables and the change batches folded into them.
+"""Merging a batch of changes into the dimension tables as they stood before it.
 
-A batch (the messages with lo < seq <= hi) is routed by the rules in force at each
-message's own seq, reduced to its latest put per cell and latest delete per row, and
-written with the table drops it causes. Folding applies such batches to the last
-snapshot (whose cells rank before every batch message) and writes the next snapshot.
-Until a batch is folded its delete and drop markers stay in its folder, so a reader's
-view (last snapshot + completed batches) already hides the cells they remove.
-
-Layout under one root: ``snapshots/v=<n>/``, ``batches/batch=<n>/{records,drops}/``.
+A batch (the messages with lo < seq <= hi) is routed by the rules in force at each message's own
+seq and reduced to its latest put per cell and latest delete per row. With the table drops that it
+causes it is applied to a snapshot, whose cells rank before every message of the batch, or becomes
+a run of a table store.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +17,8 @@ from pyspark.sql import functions as F
 from ..operators import cells as C
 from ..operators import lifecycle as T
 from ..sources.tables import CELL_SCHEMA
-from . import store
 from .replay import SyncLog
-
-DROPS_DDL = "sink_table string, drop_seq bigint"
-REDUCED_DDL = ("sink_table string, row_key string, family string, qualifier string, is_delete boolean, "
-               "seq bigint, value string")
+from .table_store import TableStore
 
 
 def snapshot_path(root: str, version: int) -> str:
@@ -73,67 +66,20 @@ def apply_batch(log: SyncLog, snapshot: DataFrame | str, lo: int, hi: int) -> Da
     return C.apply_changes(snapshot, records.select(*C.RECORD_COLUMNS), drops).select(*C.CELL_KEY, "value")
 
 
-def batch_path(root: str, batch: int) -> str:
-    return os.path.join(root, "batches", f"batch={batch}")
-
-
-def write_batch(records: DataFrame, drops: DataFrame, root: str, batch: int) -> None:
-    """Write one batch's reduced records and drops (overwriting, so a retry is harmless)."""
-    path = batch_path(root, batch)
-    records.select("sink_table", "row_key", "family", "qualifier", "is_delete", "seq", "value") \
-        .write.mode("overwrite").parquet(os.path.join(path, "records"))
-    drops.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "drops"))
-    store.write_text(records.sparkSession, os.path.join(path, "_done"), str(batch))
-
-
-def read_batches(spark: SparkSession, root: str, batches: list[int]) -> tuple[DataFrame, DataFrame]:
-    if not batches:
-        return spark.createDataFrame([], C.RECORD_DDL), spark.createDataFrame([], DROPS_DDL)
-    recs = spark.read.schema(REDUCED_DDL).parquet(*[os.path.join(batch_path(root, b), "records") for b in batches])
-    drops = spark.read.schema(DROPS_DDL).parquet(*[os.path.join(batch_path(root, b), "drops") for b in batches])
-    return recs.select(*C.RECORD_COLUMNS), drops.groupBy("sink_table").agg(F.max("drop_seq").alias("drop_seq"))
-
-
-def fold(spark: SparkSession, snapshot: DataFrame, root: str, batches: list[int]) -> DataFrame:
-    """The snapshot with the given completed batches applied: a reader's view."""
-    recs, drops = read_batches(spark, root, batches)
-    return C.apply_changes(snapshot, recs, drops).select(*C.CELL_KEY, "value")
-
-
-def write_state(records: DataFrame, root: str, version: int) -> str:
-    """A snapshot that keeps the position of each cell's put and each row's last delete, so
-    that an old message delivered again changes nothing."""
-    path = snapshot_path(root, version)
-    records.select(*C.RECORD_COLUMNS).write.mode("overwrite").partitionBy("sink_table").parquet(path)
-    return path
-
-
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(C.RECORD_DDL).parquet(path).select(*C.RECORD_COLUMNS)
-
-
-def fold_state(spark: SparkSession, state: DataFrame, root: str, batches: list[int]) -> DataFrame:
-    """The state with the given completed batches applied: the latest put of each cell and
-    delete of each row, not earlier than the last drop of their table."""
-    recs, drops = read_batches(spark, root, batches)
-    return C.reduce_records(C.after_drops(state.unionByName(recs), drops))
-
-
 def refresh_all(log: SyncLog, root: str, n_batches: int) -> DataFrame:
-    """Cut the log into ``n_batches`` seq ranges; write each batch, fold it into the
-    last snapshot, write the next snapshot; return the last one."""
-    spark = log.change_messages.sparkSession
+    """Cut the log into ``n_batches`` seq ranges and fold each into the stored tables, which
+    readers see whole after every batch; return all cells after the last one."""
+    tables = TableStore(log.change_messages.sparkSession, root)
+    manifest = tables.create(C.base_records(log.dim_cells))
     row = log.change_messages.select("seq").unionByName(log.rule_messages.select("seq")) \
         .agg(F.min("seq").alias("a"), F.max("seq").alias("b")).first()
-    write_snapshot(log.dim_cells, root, 0)
     if row.a is None:
-        return read_snapshot(spark, snapshot_path(root, 0))
+        return tables.cells()
     lo, hi = row.a - 1, row.b
     cuts = [lo + (hi - lo) * i // n_batches for i in range(n_batches + 1)]
-    cuts[-1] = hi
-    for i in range(1, n_batches + 1):
-        records, drops = batch_changes(batch_log(log, cuts[i - 1], cuts[i]), cuts[i - 1])
-        write_batch(records, drops, root, i)
-        current = read_snapshot(spark, snapshot_path(root, i - 1))
-        write_snapshot(fold(spark, current, root, [i]), root, i)
-    return read_snapshot(spark, snapshot_path(root, n_batches))
+    for i, (after, last) in enumerate(pairwise(cuts)):
+        records, drops = batch_changes(batch_log(log, after, last), after)
+        sizes = tables.write_run(manifest, f"batch-{i}", records)
+        tables.add_run(manifest, f"batch-{i}", sizes, {r.sink_table: r.drop_seq for r in drops.collect()})
+        manifest = tables.merge_runs(f"merged-{i}")
+    return tables.cells()

@@ -108,3 +108,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file in one step: readers find the old text or the new one."""
+    write_text(spark, f"{path}.new", text)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    new, old = (jvm.org.apache.hadoop.fs.Path(p) for p in (f"{path}.new", path))
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(old.getFileSystem(conf).getUri(), conf).rename(new, old, overwrite)
+
+
+def files_below(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """The path and the size of every Parquet file in a folder and those below it."""
+    if not exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    files = []
+    while found.hasNext():
+        status = found.next()
+        if (name := status.getPath().toString()).endswith(".parquet"):
+            files.append((name, status.getLen()))
+    return files

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from dimsync import jobs
 from dimsync.plans import reports as P
-from dimsync.plans import snapshots as S
 from dimsync.plans import store
 from dimsync.plans.sync import run_sync
-from dimsync.operators import cells as C
 from dimsync.operators.rules import rule_change_log
 from dimsync.functions.columns import column_items, safe_table_name
 from dimsync.sources.tables import RULE_MESSAGES_SCHEMA
@@ -43,7 +41,7 @@ def writer(spark, tmp_path):
         out = str(tmp_path / "out")
         log = make_log(spark, [], cells=[("dim_old", "1", "info", "id", "1")])
         preload = ST.saved_preload(spark, out, log.rule_table)
-        store.write_text(spark, S.write_state(C.base_records(log.dim_cells), out, -1) + "/_done", "-1")
+        ST.begin_tables(spark, out, log.dim_cells)
         return out, ST.SyncBatchWriter(out, preload, refresh_every, shared_seq=shared_seq)
 
     return start
