@@ -20,6 +20,7 @@ from .plans import reports as P
 from .plans import snapshots as S
 from .plans import source_rows as W
 from .plans import store
+from .plans.daily import update_by_day
 from .plans.replay import SyncLog
 from .plans.sync import create_tables, run_sync
 from .session import run_folder
@@ -191,6 +192,12 @@ def dimension_snapshot_refresh(spark: SparkSession, root: str, n_batches: int =
     return S.refresh_all(log, run_folder(spark, "dimension_snapshot_refresh"), n_batches)
 
 
+def dimension_update_in_place(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the stored tables current day by day, writing what changed; return each day's changed
+    rows with all their cells."""
+    return update_by_day(load(spark, root), run_folder(spark, "dimension_update_in_place"))
+
+
 # ---- table lifecycle ----------------------------------------------------------
 
 def table_lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
