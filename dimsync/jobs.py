@@ -16,6 +16,7 @@ from .operators import cells as C
 from .operators import changelog as L
 from .operators import lifecycle as T
 from .operators import rules as Q
+from .operators.sizing import written_once
 from .plans import reports as P
 from .plans import snapshots as S
 from .plans import source_rows as W
@@ -34,6 +35,7 @@ from .streaming.taps import (
     TOPIC_LABEL,
     labelled,
     tap,
+    tapped,
 )
 
 
@@ -126,19 +128,17 @@ def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_and_print(spark: SparkSession, root: str) -> DataFrame:
-    """Apply table creates and drops but no row writes; print and return each routed change."""
+    """Apply table creates and drops but no row writes; print each routed change and return all,
+    in one pass over the log."""
     log = load(spark, root)
-    run_sync(log, run_folder(spark, "route_and_print"), write_rows=False)
-    rows = P.route_and_print_rows(log)
-    tap(rows, ROUTE_AND_PRINT_LABEL)
-    return rows
+    create_tables(log, run_folder(spark, "route_and_print"))
+    return written_once(tapped(P.route_and_print_rows(log), ROUTE_AND_PRINT_LABEL), "routed")
 
 
 def debug_tap(spark: SparkSession, root: str) -> DataFrame:
-    """A labelled copy of the routed changes, printed to the console."""
+    """A labelled copy of the routed changes, printed to the console as they pass."""
     rows = P.route_and_print_rows(load(spark, root)).select("seq", "type", "sink_table", "row_key", "image")
-    tap(rows, ROUTED_LABEL)
-    return labelled(rows, ROUTED_LABEL)
+    return labelled(written_once(tapped(rows, ROUTED_LABEL), "routed"), ROUTED_LABEL)
 
 
 def change_topic_tap(spark: SparkSession, root: str) -> DataFrame:

@@ -167,9 +167,16 @@ def upsert_dimension_rows(log: SyncLog) -> DataFrame:
 
 
 def delete_dimension_rows(log: SyncLog) -> DataFrame:
+    """Rows that a delete removed for good, with that delete. Deletes are few: puts and stored
+    cells of all other rows are left out before anything is grouped, and no put is taken apart
+    into cells, since each writes at least one."""
     log = log.decode_once()
-    puts = _put_records(log).groupBy("sink_table", "row_key").agg(F.max("seq").alias("put_seq"))
-    dels = log.applicable.where(is_delete(F.col("type"))).select("sink_table", "row_key", "seq")
+    row = ["sink_table", "row_key"]
+    dels = log.applicable.where(is_delete(F.col("type"))).select(*row, "seq")
+    puts = log.applicable.where(~is_delete(F.col("type"))).select(*row, "seq")
+    if log.dim_cells is not None:
+        puts = puts.unionByName(log.dim_cells.select(*row, F.lit(BASE_SEQ).alias("seq")))
+    puts = puts.join(broadcast_if_small(dels.select(*row).distinct()), row, "left_semi").groupBy(*row).agg(F.max("seq").alias("put_seq"))
     w = Window.partitionBy("sink_table", "row_key").orderBy(F.col("seq").desc())
     top = dels.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
     dd = top.groupBy("sink_table", "row_key").agg(

@@ -5,6 +5,7 @@ import json
 import os
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from dimsync.operators.rules import rule_change_log
 from dimsync.functions.columns import column_items, safe_table_name
 from dimsync.sources.tables import RULE_MESSAGES_SCHEMA
 from dimsync.streaming import sync_stream as ST
-from dimsync.streaming.taps import print_partition
+from dimsync.streaming.taps import print_batches, print_partition, tapped
 
 from .scenario import STAFF, TEAM, make_log, rule_event
 
@@ -130,6 +131,19 @@ def test_taps_print_every_row(capsys):
     assert capsys.readouterr().out.splitlines() == [f'tap> {{"id":{i}}}' for i in range(50)]
 
 
+def test_rows_are_printed_while_they_pass(capsys):
+    rows = pa.record_batch({"id": [1, 2], "_text": ['{"id":1}', '{"id":2}']})
+    passed = list(print_batches([rows], "tap>"))
+    assert [b.to_pydict() for b in passed] == [{"id": [1, 2]}]
+    assert capsys.readouterr().out.splitlines() == ['tap> {"id":1}', 'tap> {"id":2}']
+
+
+def test_a_tap_leaves_the_rows_as_they_are(spark):
+    df = spark.createDataFrame([(1, {"a": None, "b": "x"}, None), (2, None, "é\n")], "seq long, image map<string,string>, text string")
+    assert tapped(df, "tap>").schema == df.schema
+    assert sorted(tapped(df, "tap>").collect()) == sorted(df.collect())
+
+
 def test_history_gives_the_state_at_any_position(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     history = jobs.dimension_history(spark, root).cache()
