@@ -31,6 +31,9 @@ BLOCK_BYTES = 6_000_000
 #: Text (bytes) for which there is one shard.
 SHARD_BYTES = 16_000_000
 
+#: Keys of a shard that are sorted and combined at a time.
+ANSWERED_KEYS = 500_000
+
 #: Most buckets of blocks, as Spark allows by default.
 MAX_BUCKETS = 100_000
 
@@ -114,7 +117,8 @@ def ask(
     blocks: DataFrame, shards: int, name: str, question: Callable[..., tuple[np.ndarray, list[np.ndarray]]], combine: Callable[..., np.ndarray],
     answers: list[tuple[str, type]], summary: Callable[..., bytes] | None = None,
 ) -> tuple[DataFrame, list[bytes]]:
-    """``blocks`` with the answers to a question in column ``name``, and every shard's summary.
+    """``blocks`` with the answers to a question in column ``name``, and the summaries of all keys,
+    each of a range of them.
 
     ``question(block, *answers)`` returns distinct keys in ascending order and columns of
     values for them. ``combine(starts, *values)`` gets the values of all blocks, those of a key
@@ -134,20 +138,33 @@ def ask(
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["shard", "block", "keys", "kinds", "data"])
 
     def answer(table: pa.Table) -> pa.Table:
-        rows = table.select(["shard", "block", "keys", "kinds", "data"]).to_pylist()
-        parts = [np.cumsum(unsqueeze(r["keys"], np.uint64), dtype=np.uint64) for r in rows]
-        keys = np.concatenate(parts)
-        values = [np.concatenate([unsqueeze(r["data"][k], r["kinds"][k]) for r in rows]) for k in range(len(rows[0]["data"]))]
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        values = [v[order] for v in values]
-        result = combine(starts, *values)
-        back = np.empty_like(result)
-        back[order] = result
-        done = [squeeze(x) for x in np.split(back, np.cumsum([len(p) for p in parts])[:-1])]
-        told = [(rows[0]["shard"], None, summary(keys[starts], starts, *values))] if summary else []
-        out = [*((r["shard"], r["block"], d) for r, d in zip(rows, done, strict=True)), *told]
+        shard = table["shard"][0].as_py()
+        keys = [np.cumsum(unsqueeze(k.as_py(), np.uint64), dtype=np.uint64) for k in table["keys"]]
+        values = [[unsqueeze(d, kind) for d, kind in zip(row.as_py(), kinds.as_py(), strict=True)] for row, kinds in zip(table["data"], table["kinds"], strict=True)]
+        # Every block's keys are sorted, so one range of keys after another is put together.
+        turns = 1 + sum(map(len, keys)) // ANSWERED_KEYS
+        low, high = 2**64 * shard // shards, 2**64 * (shard + 1) // shards
+        inner = np.array([low + (high - low) * k // turns for k in range(1, turns)], np.uint64)
+        cuts = [[0, *np.searchsorted(k, inner).tolist(), len(k)] for k in keys]
+        results: list[list[np.ndarray]] = [[] for _ in keys]
+        told = []
+        for turn in range(turns):
+            spans = [slice(*cut[turn : turn + 2]) for cut in cuts]
+            some = np.concatenate([k[span] for k, span in zip(keys, spans, strict=True)])
+            if not len(some):
+                continue
+            order = np.argsort(some, kind="stable")
+            some = some[order]
+            starts = np.flatnonzero(np.concatenate([[True], some[1:] != some[:-1]]))
+            sent = [np.concatenate([v[span] for v, span in zip(column, spans, strict=True)])[order] for column in zip(*values, strict=True)]
+            result = combine(starts, *sent)
+            back = np.empty_like(result)
+            back[order] = result
+            for own, part in zip(results, np.split(back, np.cumsum([span.stop - span.start for span in spans])[:-1]), strict=True):
+                own.append(part.copy())
+            if summary:
+                told.append((shard, None, summary(some[starts], starts, *sent)))
+        out = [*((shard, block, squeeze(np.concatenate(own))) for block, own in zip(table["block"].to_pylist(), results, strict=True)), *told]
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["shard", "block", "data"])
 
     path = run_folder(spark, name)
