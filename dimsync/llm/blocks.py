@@ -6,12 +6,14 @@ it once, with what it knows itself; the keys are dealt by their value to shards,
 which combines what all blocks sent and answers in the order of the question. Keys are
 hashes, so shards are even, and a key that is in every document is asked once per block.
 
-The blocks lie in a table bucketed by block, so that answers come to the texts and not the
-texts to the answers. All tables are in the shared folder, and tasks can be run again.
+The texts of the blocks are written once, as files in the shared folder. Spark moves only
+where they are, and the task that holds a block's answers opens its texts. Answers lie in a
+table bucketed by block, so later questions use them where they are. Tasks can be run again.
 """
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -19,14 +21,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
+from . import storage
 from .textbytes import text_bytes
 
 #: Text (bytes) of a block; a longer document is a block of its own.
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 5_000_000
 
 #: Text (bytes) for which there is one shard.
 SHARD_BYTES = 16_000_000
@@ -34,10 +37,13 @@ SHARD_BYTES = 16_000_000
 #: Keys of a shard that are sorted and combined at a time.
 ANSWERED_KEYS = 500_000
 
-#: Most buckets of blocks, as Spark allows by default.
+#: Blocks of a task, on average.
+TASK_BLOCKS = 2
+
+#: Most buckets of a table, as Spark allows by default.
 MAX_BUCKETS = 100_000
 
-BLOCK = "block long, doc_ids array<long>, flags array<{}>, ends array<long>, text binary"
+PLACE = "block long, path string, begin long, size long"
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -50,6 +56,13 @@ def unsqueeze(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 
+def give_back() -> None:
+    """Returns freed memory to the system. Left alone, a worker keeps the most that it ever used."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only GNU's C library needs it
+        trim(0)
+
+
 @dataclass
 class Block:
     """Some documents: their ids (masked where null), flags (or what else was given with them),
@@ -62,55 +75,65 @@ class Block:
 
 
 def pack(docs: DataFrame, flag: Column | None = None) -> tuple[DataFrame, int]:
-    """The blocks of ``doc_id`` and ``text``, and how many shards suit them."""
+    """Where the blocks of ``doc_id`` and ``text`` are, and how many shards suit them."""
     spark = docs.sparkSession
+    folder = run_folder(spark, "blocks")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         size = 0
+        path = f"{folder}/texts/{uuid.uuid4().hex}"
+        places = []
 
-        def block() -> pa.RecordBatch:
+        def put() -> None:
+            begin = file.tell()
+            options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 1), use_threads=False)
             table = pa.Table.from_batches(held).combine_chunks()
-            data, offsets = text_bytes(table["text"].chunk(0))
-            columns = [[uuid.uuid4().int >> 65], [table["doc_id"].to_pylist()], [table["flag"].to_pylist()], [offsets[1:].tolist()], [zstandard.compress(data.tobytes(), 1)]]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.list_(pa.int64()), pa.list_(table["flag"].type), pa.list_(pa.int64()), pa.binary()), strict=True)], ["block", "doc_ids", "flags", "ends", "text"])
-
-        for batch in batches:
-            ends = text_bytes(batch.column("text"))[1][1:]
-            begin = 0
-            while begin < batch.num_rows:
-                before = ends[begin - 1] if begin else 0
-                end = min(batch.num_rows, int(np.searchsorted(ends, before + BLOCK_BYTES - size)) + 1)
-                held.append(batch.slice(begin, end - begin))
-                size += int(ends[end - 1] - before)
-                begin = end
-                if size >= BLOCK_BYTES:
-                    yield block()
-                    held, size = [], 0
-        if held:
-            yield block()
+            with pa.ipc.new_stream(file, table.schema, options=options) as out:
+                out.write_table(table)
+            places.append((uuid.uuid4().int >> 65, path, begin, file.tell() - begin))
+
+        with storage.create(path) as file:
+            for batch in batches:
+                ends = text_bytes(batch.column("text"))[1][1:]
+                begin = 0
+                while begin < batch.num_rows:
+                    before = ends[begin - 1] if begin else 0
+                    end = min(batch.num_rows, int(np.searchsorted(ends, before + BLOCK_BYTES - size)) + 1)
+                    held.append(batch.slice(begin, end - begin))
+                    size += int(ends[end - 1] - before)
+                    begin = end
+                    if size >= BLOCK_BYTES:
+                        put()
+                        held, size = [], 0
+            if held:
+                put()
+        if places:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*places, strict=True)], ["block", "path", "begin", "size"])
 
     source = docs.select("doc_id", "text", (F.lit(False) if flag is None else flag).alias("flag"))
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
-    # With fewer buckets than shuffle partitions, Spark would deal the blocks out again for each join.
-    buckets = min(MAX_BUCKETS, max(shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    name = f"blocks_{uuid.uuid4().hex}"
-    source.mapInArrow(write, BLOCK.format(source.schema["flag"].dataType.simpleString())).repartition(buckets, "block").write.bucketBy(buckets, "block").option("path", run_folder(spark, "blocks")).option("compression", "none").saveAsTable(name)
-    blocks = spark.table(name)
-    blocks.schema  # resolved now, so the name is no longer needed; the files stay
-    spark.sql(f"DROP TABLE {name}")
-    return blocks, shards
+    source.mapInArrow(write, PLACE).write.parquet(f"{folder}/places")
+    return spark.read.parquet(f"{folder}/places").repartition(_tasks(spark, shards), "block"), shards
+
+
+def _tasks(spark: SparkSession, shards: int) -> int:
+    """Over how many tasks the blocks are dealt."""
+    return min(MAX_BUCKETS, max(spark.sparkContext.defaultParallelism, shards * SHARD_BYTES // (TASK_BLOCKS * BLOCK_BYTES)))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], answers: list[tuple[str, type]]) -> Iterator[tuple[int, Block, list[np.ndarray]]]:
     for batch in batches:
         for k in range(batch.num_rows):
             row = {name: batch.column(name)[k] for name in batch.schema.names}
-            data = np.frombuffer(zstandard.decompress(row["text"].as_py()), np.uint8)
-            offsets = np.concatenate([[0], row["ends"].values.to_numpy()]).astype(np.int64)
-            given = [np.concatenate([np.zeros(0, kind), *(unsqueeze(x["data"], kind) for x in sorted(row[name].as_py() or [], key=lambda x: x["shard"]))]) for name, kind in answers]
-            yield row["block"].as_py(), Block(row["doc_ids"].as_py(), row["flags"].values.to_numpy(zero_copy_only=False), data, offsets), given
+            with pa.ipc.open_stream(storage.read_part(row["path"].as_py(), row["begin"].as_py(), row["size"].as_py())) as texts:
+                table = texts.read_all().combine_chunks()
+            data, offsets = text_bytes(table["text"].chunk(0))
+            given = [np.concatenate([np.zeros(0, kind), *(unsqueeze(x["data"].as_py(), kind) for x in sorted(row[name] or [], key=lambda x: x["shard"].as_py()))]) for name, kind in answers]
+            yield row["block"].as_py(), Block(table["doc_id"].to_pylist(), table["flag"].to_numpy(), data, offsets), given
+            del table, data, given
+            give_back()
 
 
 def ask(
@@ -135,9 +158,15 @@ def ask(
                 if b > a:
                     rows.append((shard, block, squeeze(np.diff(keys[a:b], prepend=np.uint64(0))), [v.dtype.str for v in values], [squeeze(v[a:b]) for v in values]))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["shard", "block", "keys", "kinds", "data"])
+                shard, *others = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *map(pa.array, others)], ["shard", "block", "keys", "kinds", "data"])
 
     def answer(table: pa.Table) -> pa.Table:
+        out = combined(table)
+        give_back()
+        return out
+
+    def combined(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         keys = [np.cumsum(unsqueeze(k.as_py(), np.uint64), dtype=np.uint64) for k in table["keys"]]
         values = [[unsqueeze(d, kind) for d, kind in zip(row.as_py(), kinds.as_py(), strict=True)] for row, kinds in zip(table["data"], table["kinds"], strict=True)]
@@ -165,12 +194,16 @@ def ask(
             if summary:
                 told.append((shard, None, summary(some[starts], starts, *sent)))
         out = [*((shard, block, squeeze(np.concatenate(own))) for block, own in zip(table["block"].to_pylist(), results, strict=True)), *told]
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["shard", "block", "data"])
-
-    path = run_folder(spark, name)
-    requests = blocks.mapInArrow(send, "shard long, block long, keys binary, kinds array<string>, data array<binary>")
-    requests.repartition(shards, "shard").groupBy("shard").applyInArrow(answer, "shard long, block long, data binary").write.option("compression", "none").parquet(path)
-    told = spark.read.parquet(path)
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int32(), pa.int64(), pa.binary()), strict=True)], ["shard", "block", "data"])
+
+    folder, tasks = run_folder(spark, name), _tasks(spark, shards)
+    requests = blocks.mapInArrow(send, "shard int, block long, keys binary, kinds array<string>, data array<binary>")
+    answered = requests.repartitionById(shards, "shard").groupBy("shard").applyInArrow(answer, "shard int, block long, data binary")
+    table = f"answers_{uuid.uuid4().hex}"
+    answered.repartition(tasks, "block").write.bucketBy(tasks, "block").option("path", folder).option("compression", "none").saveAsTable(table)
+    told = spark.table(table)
+    told.schema  # resolved now, so the name is no longer needed; the files stay
+    spark.sql(f"DROP TABLE {table}")
     summaries = [bytes(r["data"]) for r in told.where("block is null").select("data").collect()] if summary else []
     own = told.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("shard", "data")).alias(name))
     return blocks.join(own.hint("shuffle_hash"), "block", "left"), summaries

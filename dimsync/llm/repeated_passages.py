@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import blocks
-from .textbytes import byte_hashes, lists
+from .textbytes import byte_hashes, distinct, lists
 
 LENGTH = 50
 GRAM = 24
@@ -106,16 +106,22 @@ def first_document(starts: np.ndarray, low: np.ndarray, more: np.ndarray, one: n
     return np.repeat(np.where(first == last, _NOBODY, np.where(same, first, _SEVERAL)), sizes)
 
 
-def string_question(block: blocks.Block, triggers: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each string of the phrases that must be looked up, with the first document that has it."""
-    known = trigger_question(block)[0]
+def unsure_strings(parts: list[tuple], triggers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the document of each string in phrases that must be looked up one by one."""
+    known = distinct(np.concatenate([np.zeros(0, np.uint64), *(p[0] for p in parts)]))
     keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for trigger, _, doc, first, last, hashed in phrases(block):
+    for trigger, _, doc, first, last, hashed in parts:
         unsure = triggers[np.searchsorted(known, trigger)] == _SEVERAL
         places, of = _each(first[unsure], last[unsure])
         keys.append(hashed(places))
         docs.append(doc[unsure][of])
-    return _reduced(np.concatenate(keys), (np.minimum, np.concatenate(docs)))
+    return np.concatenate(keys), np.concatenate(docs)
+
+
+def string_question(block: blocks.Block, triggers: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each string of the phrases that must be looked up, with the first document that has it."""
+    keys, docs = unsure_strings(list(phrases(block)), triggers)
+    return _reduced(keys, (np.minimum, docs))
 
 
 def lowest_document(starts: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -124,9 +130,11 @@ def lowest_document(starts: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 def repeats(block: blocks.Block, triggers: np.ndarray, strings: np.ndarray) -> pa.RecordBatch:
     """The documents without what earlier ones have."""
-    known, known_strings = trigger_question(block)[0], string_question(block, triggers)[0]
+    parts = list(phrases(block))
+    known = distinct(np.concatenate([np.zeros(0, np.uint64), *(p[0] for p in parts)]))
+    known_strings = distinct(unsure_strings(parts, triggers)[0])
     change = np.zeros(len(block.data) + 1, np.int32)
-    for trigger, _, doc, first, last, hashed in phrases(block):
+    for trigger, _, doc, first, last, hashed in parts:
         answer = triggers[np.searchsorted(known, trigger)]
         whole = (answer != _SEVERAL) & (answer < doc)
         places, of = _each(first[answer == _SEVERAL], last[answer == _SEVERAL])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -27,3 +28,11 @@ def read(uri: str):
     """An existing file, open for reading from its start."""
     system, path = located(uri)
     return system.open_input_stream(path)
+
+
+def read_part(uri: str, begin: int, size: int) -> pa.Buffer:
+    """``size`` bytes of an existing file."""
+    system, path = located(uri)
+    with system.open_input_file(path) as file:
+        file.seek(begin)
+        return file.read_buffer(size)

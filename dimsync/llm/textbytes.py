@@ -19,6 +19,9 @@ import pyarrow.compute as pc
 #: Bytes of text handled at a time; a longer text is handled alone.
 SLICE_BYTES = 2_000_000
 
+#: Bytes hashed at a time, as each takes many times its size meanwhile.
+HASHED_BYTES = 500_000
+
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -101,7 +104,15 @@ class Words:
 
     def hashes(self, fold: bool = True) -> np.ndarray:
         """A 64-bit hash of each word; with ``fold``, A-Z counts as a-z."""
-        return byte_hashes(self.data, _FOLDED if fold else _BYTE_VALUES)(self.starts, self.ends - self.starts)
+        out = np.empty(len(self.starts), np.uint64)
+        i = 0
+        while i < len(out):
+            begin = self.starts[i]
+            j = max(i + 1, int(np.searchsorted(self.ends, begin + HASHED_BYTES, "right")))
+            hashed = byte_hashes(self.data[begin : self.ends[j - 1]], _FOLDED if fold else _BYTE_VALUES)
+            out[i:j] = hashed(self.starts[i:j] - begin, self.ends[i:j] - self.starts[i:j])
+            i = j
+        return out
 
     def grams(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Each n consecutive words of one text: its first word's index, and its hash."""
