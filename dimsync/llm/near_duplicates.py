@@ -40,7 +40,7 @@ FREQUENCY_CELLS = 1 << 18
 
 _CELL_SHIFT = np.uint64(46)
 DOCS = "doc_id long, n_shingles long, class long, text_sha256 string"
-CLASSES = "class long, group long, size long, keys array<struct<key: bigint, place: bigint>>, body binary"
+CLASSES = "class long, group long, size long, keys array<struct<key: bigint, place: bigint>>, outline binary, body binary"
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, levels: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -106,13 +106,14 @@ def links_of(packed: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
     spark = packed.sparkSession
     levels = spark.sparkContext.broadcast(frequency_levels(packed))
 
-    def classes(block: blocks.Block, owned: np.ndarray | None = None) -> dict[int, tuple[int, int, np.ndarray]]:
-        """Group, size and prefix of each class, with ``owned`` only of those this block answers for."""
+    def classes(block: blocks.Block, owned: np.ndarray | None = None) -> dict[int, tuple[int, np.ndarray, np.ndarray, int]]:
+        """Group, set, prefix and first document of each class, with ``owned`` only of those this
+        block answers for."""
         found = {}
         for i, s in enumerate(block_sets(block, levels.value)):
             if len(s):
                 name, group, prefix = describe(s)
-                found.setdefault(int(name), (int(group), len(s), prefix, i))
+                found.setdefault(int(name), (int(group), s, prefix, i))
         if owned is not None:
             found = {name: found[name] for name, own in zip(sorted(found), owned, strict=True) if own}
         return found
@@ -143,14 +144,14 @@ def links_of(packed: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
         found = classes(block, owned)
         keys = distinct(np.concatenate([np.zeros(0, np.uint64), *(x[2] for x in found.values())]))
         rows = []
-        for name, (group, size, prefix, i) in found.items():
+        for name, (group, whole, prefix, i) in found.items():
             places = np.flatnonzero(shared[np.searchsorted(keys, prefix)])
             if len(places):
                 text = block.data[block.offsets[i] : block.offsets[i + 1]]
                 pairs = [{"key": k, "place": p} for k, p in zip(prefix[places].view(np.int64).tolist(), places.tolist(), strict=True)]
-                rows.append((name, group, size, pairs, zstandard.compress(text.tobytes(), 1)))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int64())])), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows, strict=True)) or [()] * 5, kinds, strict=True)], ["class", "group", "size", "keys", "body"])
+                rows.append((name, group, len(whole), pairs, outline(whole), zstandard.compress(text.tobytes(), 1)))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int64())])), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows, strict=True)) or [()] * 6, kinds, strict=True)], ["class", "group", "size", "keys", "outline", "body"])
 
     out = run_folder(spark, "near-duplicates")
     blocks.conclude(packed, documents, DOCS, []).write.parquet(f"{out}/documents")
@@ -192,14 +193,40 @@ def _may_link(size_a: str, place_a: str, size_b: str, place_b: str):
 
 
 def verified(pairs: DataFrame, classes: DataFrame, path: str) -> DataFrame:
-    """The pairs of classes ``a``, ``b`` whose texts are similar enough."""
+    """The pairs of classes ``a``, ``b`` whose texts are similar enough. Texts are fetched only
+    for pairs that their outlines don't tell apart."""
     pairs = pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(classes.select(F.col("class").alias(side), F.struct("size", "outline").alias(f"outline_{side}")), side)
+    alike = F.arrow_udf(may_be_similar, "boolean")("outline_a.size", "outline_a.outline", "outline_b.size", "outline_b.outline")
+    pairs.where(alike).select("a", "b").write.parquet(f"{path}-pairs")
+    pairs = classes.sparkSession.read.parquet(f"{path}-pairs")
     for side in "ab":
         pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("body").alias(f"text_{side}")), side)
     pairs.where(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b").write.parquet(path)
     return classes.sparkSession.read.parquet(path)
 
 
+def outline(found: np.ndarray) -> bytes:
+    """A set as bits: each shingle sets the one that its lowest bits name. There are two to four
+    bits for a shingle."""
+    bits = np.zeros(max(64, 2 ** (2 * len(found) - 1).bit_length()), bool)
+    bits[(found & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_be_similar(size_a: pa.Array, outline_a: pa.Array, size_b: pa.Array, outline_b: pa.Array) -> pa.Array:
+    """Whether sets of these sizes and outlines can have the asked similarity: each bit that only
+    one of them has stands for at least one shingle that the other lacks."""
+    out = []
+    for n, one, m, other in zip(*(x.to_pylist() for x in (size_a, outline_a, size_b, outline_b)), strict=True):
+        width = min(len(one), len(other))
+        x, y = (np.bitwise_or.reduce(np.frombuffer(bits, np.uint8).reshape(-1, width)) for bits in (one, other))
+        both = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+        out.append(100 * both >= PERCENT * (n + m - both))
+    return pa.array(out, pa.bool_())
+
+
 def similar(one: pa.Array, other: pa.Array) -> pa.Array:
     """Whether the shingle sets of two compressed texts have the asked similarity."""
     out: list[bool] = []
