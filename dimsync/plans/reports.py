@@ -338,8 +338,8 @@ def bootstrap_runs(log: SyncLog) -> DataFrame:
     markers = ch.where(F.col("type").isin("bootstrap-start", "bootstrap-complete")).select(
         "database", "table", "type", "seq"
     )
-    w = (Window.partitionBy("database", "table").orderBy("seq")
-         .rowsBetween(1, Window.unboundedFollowing))
+    w = (Window.partitionBy("database", "table").orderBy(F.desc("seq"))
+         .rowsBetween(Window.unboundedPreceding, -1))
     runs = (
         markers.withColumn("complete_seq", F.min(F.when(F.col("type") == "bootstrap-complete", F.col("seq"))).over(w))
         .where(F.col("type") == "bootstrap-start")
@@ -389,7 +389,9 @@ def dimension_history(log: SyncLog) -> DataFrame:
     up to ``valid_to`` (null: still at the end). A put of the same value goes on with it."""
     log.require_valid_rules()
     records = log.all_records.unionByName(C.base_records(log.dim_cells)).dropDuplicates([*C.CELL_KEY, "is_delete", "seq"])
-    after = Window.partitionBy("sink_table", "row_key").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
+    # Latest first, since Spark carries a minimum on from row to row only in frames that begin
+    # with the partition; one that ends with it is gone through anew for every row.
+    after = Window.partitionBy("sink_table", "row_key").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
     deleted = F.min(F.when(F.col("is_delete"), F.col("seq"))).over(after)
     puts = C.with_epochs(records.withColumn("_deleted", deleted).where(~F.col("is_delete")), log.drop_lists)
     puts = puts.withColumn("_gone", F.least("_deleted", "epoch_end"))

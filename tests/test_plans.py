@@ -38,3 +38,14 @@ def test_top_two_per_cell_is_limited_before_the_shuffle(spark, data_dir):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_no_window_is_gone_through_anew_for_every_row(spark, data_dir):
+    """A frame that ends with its partition costs the square of a busy row's changes."""
+    from dimsync.plans import reports as P
+
+    log = jobs.load(spark, os.path.join(data_dir, "sf0.001"))
+    for df in (P.dimension_history(log), P.bootstrap_runs(log)):
+        plan = _plan(df)
+        assert "Window" in plan
+        assert "unboundedfollowing" not in plan.lower().replace("unboundedpreceding$(), unboundedfollowing$()", "")
