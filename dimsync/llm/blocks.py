@@ -65,9 +65,10 @@ def give_back() -> None:
 
 @dataclass
 class Block:
-    """Some documents: their ids (masked where null), flags (or what else was given with them),
-    bytes, and where each begins."""
+    """Some documents: their block's name, their ids (masked where null), flags (or what else was
+    given with them), bytes, and where each begins."""
 
+    name: int
     doc_ids: list[int | None]
     flags: np.ndarray
     data: np.ndarray
@@ -123,16 +124,20 @@ def _tasks(spark: SparkSession, shards: int) -> int:
     return min(MAX_BUCKETS, max(spark.sparkContext.defaultParallelism, shards * SHARD_BYTES // (TASK_BLOCKS * BLOCK_BYTES)))
 
 
+def _opened(name: int, path: str, begin: int, size: int) -> Block:
+    with pa.ipc.open_stream(storage.read_part(path, begin, size)) as texts:
+        table = texts.read_all().combine_chunks()
+    return Block(name, table["doc_id"].to_pylist(), table["flag"].to_numpy(), *text_bytes(table["text"].chunk(0)))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], answers: list[tuple[str, type]]) -> Iterator[tuple[int, Block, list[np.ndarray]]]:
     for batch in batches:
         for k in range(batch.num_rows):
             row = {name: batch.column(name)[k] for name in batch.schema.names}
-            with pa.ipc.open_stream(storage.read_part(row["path"].as_py(), row["begin"].as_py(), row["size"].as_py())) as texts:
-                table = texts.read_all().combine_chunks()
-            data, offsets = text_bytes(table["text"].chunk(0))
+            content = _opened(*(row[name].as_py() for name in ("block", "path", "begin", "size")))
             given = [np.concatenate([np.zeros(0, kind), *(unsqueeze(x["data"].as_py(), kind) for x in sorted(row[name] or [], key=lambda x: x["shard"].as_py()))]) for name, kind in answers]
-            yield row["block"].as_py(), Block(table["doc_id"].to_pylist(), table["flag"].to_numpy(), data, offsets), given
-            del table, data, given
+            yield content.name, content, given
+            del content, given
             give_back()
 
 
@@ -217,3 +222,30 @@ def conclude(blocks: DataFrame, result: Callable[..., pa.RecordBatch], schema: s
             yield result(content, *given)
 
     return blocks.mapInArrow(run, schema)
+
+
+def visit(blocks: DataFrame, shards: int, rows: DataFrame, result: Callable[[Block, pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """The rows that ``result(block, rows)`` makes of ``rows``, each sent to the one that its column
+    ``block`` names. They come in batches, and a block without any is not opened."""
+    places = [name.split()[0] for name in PLACE.split(", ")]
+    both = blocks.select(*places).unionByName(rows, allowMissingColumns=True)
+    # A block's place comes first, then its rows.
+    dealt = both.repartition(_tasks(blocks.sparkSession, shards), "block").sortWithinPartitions("block", F.col("path").isNull())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, content = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            names = batch.column("block").to_numpy()
+            cuts = [*np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])).tolist(), len(names)]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                if batch.column("path")[a].is_valid:
+                    place, content = [batch.column(name)[a].as_py() for name in places], None
+                    a += 1
+                if b > a:
+                    content = content or _opened(*place)
+                    yield result(content, batch.slice(a, b - a))
+        give_back()
+
+    return dealt.mapInArrow(run, schema)

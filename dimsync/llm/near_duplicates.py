@@ -40,7 +40,7 @@ FREQUENCY_CELLS = 1 << 18
 
 _CELL_SHIFT = np.uint64(46)
 DOCS = "doc_id long, n_shingles long, class long, text_sha256 string"
-CLASSES = "class long, group long, size long, keys array<struct<key: bigint, place: bigint>>, outline binary, body binary"
+CLASSES = "class long, group long, size long, keys array<struct<key: bigint, place: bigint>>, outline binary, block long, doc long"
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, levels: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -147,11 +147,10 @@ def links_of(packed: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
         for name, (group, whole, prefix, i) in found.items():
             places = np.flatnonzero(shared[np.searchsorted(keys, prefix)])
             if len(places):
-                text = block.data[block.offsets[i] : block.offsets[i + 1]]
                 pairs = [{"key": k, "place": p} for k, p in zip(prefix[places].view(np.int64).tolist(), places.tolist(), strict=True)]
-                rows.append((name, group, len(whole), pairs, outline(whole), zstandard.compress(text.tobytes(), 1)))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int64())])), pa.binary(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows, strict=True)) or [()] * 6, kinds, strict=True)], ["class", "group", "size", "keys", "outline", "body"])
+                rows.append((name, group, len(whole), pairs, outline(whole), block.name, i))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int64())])), pa.binary(), pa.int64(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows, strict=True)) or [()] * 7, kinds, strict=True)], ["class", "group", "size", "keys", "outline", "block", "doc"])
 
     out = run_folder(spark, "near-duplicates")
     blocks.conclude(packed, documents, DOCS, []).write.parquet(f"{out}/documents")
@@ -167,7 +166,7 @@ def links_of(packed: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
     first = found.groupBy("group").agg(F.min("class").alias("b"))
     members = found.select(F.col("class").alias("a"), "group")
     pairs = members.join(first, "group").select("a", "b").union(members.join(near, "group").join(first.withColumnRenamed("group", "lead"), "lead").select("a", "b"))
-    linked = verified(pairs, found, f"{out}/first")
+    linked = verified(pairs, found, packed, shards, f"{out}/first")
 
     # What is still apart from a shingle's largest component meets all others that have it.
     part = found.select("class", "group", "size", "keys").join(components(linked).withColumnRenamed("node", "class"), "class", "left")
@@ -182,7 +181,7 @@ def links_of(packed: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
     met = met.select("group_a", "component_a", "group_b", "component_b").distinct()
     for side in "ab":
         met = met.join(part.select(F.col("group").alias(f"group_{side}"), F.col("component").alias(f"component_{side}"), F.col("class").alias(side)), [f"group_{side}", f"component_{side}"])
-    return spark.read.parquet(f"{out}/documents"), linked.union(verified(met.select("a", "b"), found, f"{out}/second"))
+    return spark.read.parquet(f"{out}/documents"), linked.union(verified(met.select("a", "b"), found, packed, shards, f"{out}/second"))
 
 
 def _may_link(size_a: str, place_a: str, size_b: str, place_b: str):
@@ -192,19 +191,55 @@ def _may_link(size_a: str, place_a: str, size_b: str, place_b: str):
     return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b)) & ((100 + PERCENT) * most >= PERCENT * (a + b))
 
 
-def verified(pairs: DataFrame, classes: DataFrame, path: str) -> DataFrame:
-    """The pairs of classes ``a``, ``b`` whose texts are similar enough. Texts are fetched only
-    for pairs that their outlines don't tell apart."""
+def verified(pairs: DataFrame, classes: DataFrame, packed: DataFrame, shards: int, path: str) -> DataFrame:
+    """The pairs of classes ``a``, ``b`` whose texts are similar enough. Only for pairs that their
+    outlines don't tell apart is a text sent, and once to each block that compares it: that of
+    the class with more pairs goes to the other's."""
+    spark = classes.sparkSession
     pairs = pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     for side in "ab":
-        pairs = pairs.join(classes.select(F.col("class").alias(side), F.struct("size", "outline").alias(f"outline_{side}")), side)
-    alike = F.arrow_udf(may_be_similar, "boolean")("outline_a.size", "outline_a.outline", "outline_b.size", "outline_b.outline")
-    pairs.where(alike).select("a", "b").write.parquet(f"{path}-pairs")
-    pairs = classes.sparkSession.read.parquet(f"{path}-pairs")
+        pairs = pairs.join(classes.select(F.col("class").alias(side), F.struct("size", "outline", "block", "doc").alias(f"of_{side}")), side)
+    alike = F.arrow_udf(may_be_similar, "boolean")("of_a.size", "of_a.outline", "of_b.size", "of_b.outline")
+    pairs.where(alike).select("a", "b", *(F.col(f"of_{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("block", "doc"))).write.parquet(f"{path}-pairs")
+    pairs = spark.read.parquet(f"{path}-pairs")
+    busy = pairs.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").count()
     for side in "ab":
-        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("body").alias(f"text_{side}")), side)
-    pairs.where(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b").write.parquet(path)
-    return classes.sparkSession.read.parquet(path)
+        pairs = pairs.join(busy.select(F.col("class").alias(side), F.col("count").alias(f"n_{side}")), side)
+    sent = lambda c, own, other: F.when(F.col("n_a") >= F.col("n_b"), F.col(f"{c}_{own}")).otherwise(F.col(f"{c}_{other}"))
+    asked = pairs.select(sent("block", "a", "b").alias("block"), sent("doc", "a", "b").alias("doc"), sent("block", "b", "a").alias("to"), F.struct("a", "b", sent("doc", "b", "a").alias("doc")).alias("pair"))
+    asked = asked.groupBy("block", "doc", "to").agg(F.collect_list("pair").alias("pairs"))
+    texts = blocks.visit(packed, shards, asked, send_texts, "block long, pairs array<struct<a: bigint, b: bigint, doc: bigint>>, text binary")
+    blocks.visit(packed, shards, texts, similar_pairs, "a long, b long").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def send_texts(block: blocks.Block, asked: pa.RecordBatch) -> pa.RecordBatch:
+    """The texts that other blocks ask for, with the pairs they are asked for."""
+    texts = [zstandard.compress(block.data[block.offsets[i] : block.offsets[i + 1]].tobytes(), 1) for i in asked.column("doc").to_pylist()]
+    return pa.RecordBatch.from_arrays([asked.column("to"), asked.column("pairs"), pa.array(texts, pa.binary())], ["block", "pairs", "text"])
+
+
+def similar_pairs(block: blocks.Block, sent: pa.RecordBatch) -> pa.RecordBatch:
+    """Of pairs of a text sent and one of the block, those with the asked similarity."""
+
+    def sets(texts: list[bytes]) -> list[np.ndarray]:
+        return [s for _, data, offsets in slices(pa.array(texts, pa.large_binary())) for s in shingle_sets(data, offsets)]
+
+    out = []
+    for i in range(0, sent.num_rows, 200):
+        some = sent.slice(i, 200)
+        pairs = some.column("pairs").to_pylist()
+        own = sorted({pair["doc"] for row in pairs for pair in row})
+        of = dict(zip(own, sets([block.data[block.offsets[k] : block.offsets[k + 1]].tobytes() for k in own]), strict=True))
+        for one, row in zip(sets([zstandard.decompress(x) for x in some.column("text").to_pylist()]), pairs, strict=True):
+            out += [(pair["a"], pair["b"]) for pair in row if similar(one, of[pair["doc"]])]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else ((), ()))], ["a", "b"])
+
+
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two sets have the asked similarity."""
+    both = len(one) + len(other) - len(distinct(np.concatenate([one, other])))
+    return 100 * both >= PERCENT * (len(one) + len(other) - both)
 
 
 def outline(found: np.ndarray) -> bytes:
@@ -227,20 +262,6 @@ def may_be_similar(size_a: pa.Array, outline_a: pa.Array, size_b: pa.Array, outl
     return pa.array(out, pa.bool_())
 
 
-def similar(one: pa.Array, other: pa.Array) -> pa.Array:
-    """Whether the shingle sets of two compressed texts have the asked similarity."""
-    out: list[bool] = []
-    for i in range(0, len(one), 200):
-        sets = []
-        for side in (one[i : i + 200], other[i : i + 200]):
-            texts = pa.array([zstandard.decompress(x) for x in side.to_pylist()], pa.large_binary())
-            sets.append([s for _, data, offsets in slices(texts) for s in shingle_sets(data, offsets)])
-        for a, b in zip(*sets, strict=True):
-            both = len(a) + len(b) - len(distinct(np.concatenate([a, b])))
-            out.append(100 * both >= PERCENT * (len(a) + len(b) - both))
-    return pa.array(out, pa.bool_())
-
-
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id linked with it, of every
     document; also ``component`` (null without words) and ``text_sha256``."""

@@ -3,8 +3,9 @@
 import re
 from collections import Counter
 
+from dimsync.llm import blocks
 from dimsync.llm.decontaminate import cut_passages, drop_contaminated, find_overlaps
-from dimsync.llm.near_duplicates import find_near_duplicates, keep_one_of_each
+from dimsync.llm.near_duplicates import find_near_duplicates, keep_one_of_each, send_texts, similar_pairs
 from dimsync.llm.repeated_passages import cut_repeats, find_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,6 +54,17 @@ def test_near_copies_far_from_their_leader_are_found(spark):
     assert Counter(map(tuple, found)) == expected_components(rows)[1]
 
 
+def test_a_text_is_sent_once_to_all_it_is_compared_with(spark):
+    base = " ".join(f"w{i}" for i in range(100))
+    packed, shards = blocks.pack(spark.createDataFrame([(1, base), (2, base + " x"), (3, "y " + base), (4, "else")], "doc_id long, text string").coalesce(1))
+    name = packed.first()["block"]
+    pairs = [{"a": 10 + k, "b": 10, "doc": k} for k in (1, 2, 3)]
+    asked = spark.createDataFrame([(name, 0, name, pairs)], "block long, doc long, to long, pairs array<struct<a: bigint, b: bigint, doc: bigint>>")
+    texts = blocks.visit(packed, shards, asked, send_texts, "block long, pairs array<struct<a: bigint, b: bigint, doc: bigint>>, text binary").cache()
+    assert texts.count() == 1
+    assert sorted(map(tuple, blocks.visit(packed, shards, texts, similar_pairs, "a long, b long").collect())) == [(11, 10), (12, 10)]
+
+
 def removed_bytes(rows, length=50):
     first = {}
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
