@@ -36,9 +36,9 @@ from .textbytes import SPACED, distinct, mix, slices, split_words
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-FREQUENCY_CELLS = 1 << 18
+FREQUENCY_CELLS = 1 << 17
 
-_CELL_SHIFT = np.uint64(46)
+_CELL_SHIFT = np.uint64(47)
 DOCS = "doc_id long, n_shingles long, class long, text_sha256 string"
 CLASSES = "class long, group long, size long, keys array<struct<key: bigint, place: bigint>>, outline binary, block long, doc long"
 
@@ -89,8 +89,16 @@ def frequency_levels(packed: DataFrame) -> np.ndarray:
     found = blocks.conclude(packed, count, "cell long, n long", []).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros(FREQUENCY_CELLS)
     n[found["cell"].to_numpy()] = found["n"].to_numpy()
-    usual = max(1.0, 2 * np.median(n) + 20)
-    return np.clip(8 * np.log2(np.maximum(n, 1) / usual), 0, 255).astype(np.uint64) << np.uint64(56)
+    return levels_of(n)
+
+
+def levels_of(n: np.ndarray) -> np.ndarray:
+    """The highest byte for cells with these counts. A cell counts many rare shingles together, more
+    of them the larger the corpus; a frequent one shows by what its cell has beyond that and its
+    usual spread."""
+    usual = np.median(n)
+    excess = (n - usual) / (6 * np.sqrt(usual) + 10)
+    return np.where(excess > 1, np.clip(1 + 8 * np.log2(np.maximum(excess, 1)), 0, 255), 0).astype(np.uint64) << np.uint64(56)
 
 
 def describe(found: np.ndarray) -> tuple[np.uint64, np.uint64, np.ndarray]:

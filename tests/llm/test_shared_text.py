@@ -3,9 +3,11 @@
 import re
 from collections import Counter
 
+import numpy as np
+
 from dimsync.llm import blocks
 from dimsync.llm.decontaminate import cut_passages, drop_contaminated, find_overlaps
-from dimsync.llm.near_duplicates import find_near_duplicates, keep_one_of_each, send_texts, similar_pairs
+from dimsync.llm.near_duplicates import find_near_duplicates, keep_one_of_each, levels_of, send_texts, similar_pairs
 from dimsync.llm.repeated_passages import cut_repeats, find_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -65,6 +67,14 @@ def test_a_text_is_sent_once_to_all_it_is_compared_with(spark):
     assert sorted(map(tuple, blocks.visit(packed, shards, texts, similar_pairs, "a long, b long").collect())) == [(11, 10), (12, 10)]
 
 
+def test_frequent_shingles_come_last_in_any_corpus():
+    for usual in (0, 50, 5000, 500_000):
+        counts = np.random.default_rng(1).poisson(usual, 1 << 12)
+        counts[7] = usual + 20 * int(usual**0.5) + 50
+        levels = levels_of(counts)
+        assert levels[7] > 0 and (levels > 0).sum() == 1
+
+
 def removed_bytes(rows, length=50):
     first = {}
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
