@@ -121,9 +121,9 @@ def live_dimension_tables(log: SyncLog) -> DataFrame:
 HOT_ROW_PARTS = 16
 
 
-def _put_records(log: SyncLog) -> DataFrame:
+def _put_records(log: SyncLog, changes: DataFrame | None = None) -> DataFrame:
     """Applicable puts as cells with ts, plus stored cells (seq BASE_SEQ, no ts)."""
-    puts = log.applicable.where(~is_delete(F.col("type")))
+    puts = (log.applicable if changes is None else changes).where(~is_delete(F.col("type")))
     cells = puts.select("seq", "sink_table", "row_key", "ts", F.explode(C.cell_entries()).alias("c")).select(
         "seq", "sink_table", "row_key", "c.family", "c.qualifier", "c.value", "ts",
         F.lit(False).alias("is_base"),
@@ -137,16 +137,17 @@ def _put_records(log: SyncLog) -> DataFrame:
     return cells
 
 
-def _row_deletes(log: SyncLog) -> DataFrame:
+def _row_deletes(log: SyncLog, changes: DataFrame | None = None) -> DataFrame:
     return (
-        log.applicable.where(is_delete(F.col("type")))
+        (log.applicable if changes is None else changes).where(is_delete(F.col("type")))
         .groupBy("sink_table", "row_key").agg(F.max("seq").alias("del_seq"))
     )
 
 
-def _surviving_puts(log: SyncLog) -> DataFrame:
-    """Put cells later than the last delete of their row and not before the last drop."""
-    puts = _put_records(log)
+def _surviving_puts(log: SyncLog, changes: DataFrame | None = None) -> DataFrame:
+    """Put cells later than the last delete of their row and not before the last drop, of all
+    applicable changes or of those given."""
+    puts = _put_records(log, changes)
     drops = broadcast_if_small(bounded(log.last_drops.withColumnRenamed("sink_table", "_dt"), log.last_drops))
     puts = puts.join(drops, F.col("sink_table") == F.col("_dt"), "left").where(
         F.col("drop_seq").isNull() | (F.col("seq") >= F.col("drop_seq"))
@@ -155,7 +156,7 @@ def _surviving_puts(log: SyncLog) -> DataFrame:
     # afterwards combines before a shuffle of its own.
     parts = F.explode(F.sequence(F.lit(0), F.lit(HOT_ROW_PARTS - 1)))
     puts = puts.withColumn("_part", F.pmod(F.hash("seq", "qualifier"), F.lit(HOT_ROW_PARTS)))
-    return puts.join(_row_deletes(log).withColumn("_part", parts), ["sink_table", "row_key", "_part"], "left").where(
+    return puts.join(_row_deletes(log, changes).withColumn("_part", parts), ["sink_table", "row_key", "_part"], "left").where(
         F.col("del_seq").isNull() | (F.col("seq") > F.col("del_seq"))
     ).drop("_part")
 
@@ -220,14 +221,18 @@ def blanked_cells(log: SyncLog) -> DataFrame:
 def out_of_order_overwrites(log: SyncLog) -> DataFrame:
     log.require_valid_rules()
     log = log.decode_once()
-    agg = _surviving_puts(log).groupBy(*C.CELL_KEY).agg(
+    # Latest puts and largest times are the same with copies, so no payload is sorted to remove them.
+    copies = log.routed_copies.where(F.col("reason").isNull())
+    agg = _surviving_puts(log, copies).groupBy(*C.CELL_KEY).agg(
         F.max("seq").alias("winning_seq"),
-        F.max_by(F.struct("ts", "is_base"), "seq").alias("w"),
+        # Apart, since Spark sorts all puts by cell to reduce a struct, but not to reduce numbers.
+        F.max_by("ts", "seq").alias("winning_ts"),
+        F.max_by("is_base", "seq").alias("is_base"),
         F.max("ts").alias("max_ts"),
     )
-    keep = ~F.col("w.is_base") & F.col("w.ts").isNotNull() & (F.col("max_ts") > F.col("w.ts"))
+    keep = ~F.col("is_base") & F.col("winning_ts").isNotNull() & (F.col("max_ts") > F.col("winning_ts"))
     return agg.where(keep).select(
-        *C.CELL_KEY, "winning_seq", F.col("w.ts").alias("winning_ts"), F.col("max_ts").alias("max_earlier_ts")
+        *C.CELL_KEY, "winning_seq", "winning_ts", F.col("max_ts").alias("max_earlier_ts")
     )
 
 

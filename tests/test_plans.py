@@ -49,3 +49,10 @@ def test_no_window_is_gone_through_anew_for_every_row(spark, data_dir):
         plan = _plan(df)
         assert "Window" in plan
         assert "unboundedfollowing" not in plan.lower().replace("unboundedpreceding$(), unboundedfollowing$()", "")
+
+
+def test_late_overwrites_are_found_without_sorting_puts_or_payloads(spark, data_dir):
+    from dimsync.plans import reports as P
+
+    plan = _plan(P.out_of_order_overwrites(jobs.load(spark, os.path.join(data_dir, "sf0.001"))))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
