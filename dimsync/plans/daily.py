@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import datetime
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import cells as C
 from ..operators.sizing import broadcast_if_small
 from .replay import SyncLog
-from .table_store import Drops, TableStore, drops_frame
+from .table_store import Drops, TableStore, drops_frame, with_run
 
 ROW = ["sink_table", "row_key"]
 CHANGES = "sink_table string, row_key string, change string, cells map<string,string>"
@@ -82,17 +84,30 @@ def update_by_day(log: SyncLog, root: str) -> DataFrame:
     tables.write_run(manifest, "days", C.reduce_records(log.all_records.withColumn("day", number), ("day",)), "day")
     all_drops = [(r.sink_table, seq) for r in log.drop_lists.collect() for seq in r.drops]
     changes = os.path.join(root, "changes")
-    for k, (day, first) in enumerate(days):
-        run, end = f"days/day={k}", days[k + 1][1] if k + 1 < len(days) else None
-        sizes = tables.run_sizes(run)
-        drops: Drops = {}
-        for table, seq in sorted(all_drops, key=lambda d: d[1]):
-            if first <= seq and (end is None or seq < end):
-                drops[table] = seq
-        changed_rows(tables, manifest, run, sizes, drops).write.mode("overwrite").parquet(os.path.join(changes, f"day={day}"))
-        manifest = tables.add_run(manifest, run, sizes, drops, day=str(day))
-        if k % MERGE_DAYS == MERGE_DAYS - 1:
-            manifest = tables.merge_runs(f"merged-{day}")
+
+    def write_changes(before: dict, day: datetime.date, run: str, sizes: dict[int, int], drops: Drops) -> None:
+        changed_rows(tables, before, run, sizes, drops).write.mode("overwrite").parquet(os.path.join(changes, f"day={day}"))
+
+    # A day's rows need the tables before it, which the runs already written tell, and not the
+    # results of other days. So the small jobs of the days up to a merge share the cluster.
+    with ThreadPoolExecutor(MERGE_DAYS) as pool:
+        for start in range(0, len(days), MERGE_DAYS):
+            before, begun = manifest, []
+            for k, (day, first) in enumerate(days[start:start + MERGE_DAYS], start):
+                run, end = f"days/day={k}", days[k + 1][1] if k + 1 < len(days) else None
+                sizes = tables.run_sizes(run)
+                drops: Drops = {}
+                for table, seq in sorted(all_drops, key=lambda d: d[1]):
+                    if first <= seq and (end is None or seq < end):
+                        drops[table] = seq
+                written = pool.submit(inheritable_thread_target(tables.spark)(write_changes), before, day, run, sizes, drops)
+                begun.append((written, day, run, sizes, drops))
+                before = with_run(before, run, sizes, drops)
+            for written, day, run, sizes, drops in begun:
+                written.result()
+                manifest = tables.add_run(manifest, run, sizes, drops, day=str(day))
+            if len(begun) == MERGE_DAYS:
+                manifest = tables.merge_runs(f"merged-{day}")
     if not days:
         return tables.spark.createDataFrame([], f"day date, {CHANGES}")
     return tables.spark.read.schema(f"{CHANGES}, day date").parquet(changes).select("day", *ROW, "change", "cells")

@@ -2,6 +2,7 @@
 
 import datetime
 import random
+import threading
 
 from dimsync.operators.rules import rule_change_log, rule_state, rule_touches
 from dimsync.plans import daily
@@ -50,6 +51,20 @@ def test_each_day_gives_the_rows_that_it_changed(spark, tmp_path, monkeypatch):
     assert rows_of(map(tuple, TableStore(spark, str(tmp_path / "tables")).cells().collect())) == before
 
 
+def test_the_rows_of_days_up_to_a_merge_are_found_at_the_same_time(spark, tmp_path, monkeypatch):
+    together, find = threading.Barrier(2, timeout=60), daily.changed_rows
+
+    def changed_rows(*args):
+        together.wait()
+        return find(*args)
+
+    monkeypatch.setattr(daily, "changed_rows", changed_rows)
+    base = make_log(spark, [], preload=GOLDEN_PRELOAD, cells=CELLS)
+    rows = [(seq, 0, None, b"{}", datetime.datetime(2026, 3, seq, 12)) for seq in (1, 2)]
+    log = SyncLog(spark.createDataFrame(rows, CHANGE_MESSAGES_SCHEMA), base.rule_table, base.rule_messages, base.dim_cells)
+    assert update_by_day(log, str(tmp_path)).count() == 0
+
+
 def test_rules_read_while_they_change(spark):
     """Whenever each row is read, and wherever the marks lie, the rules at the end are right."""
     r = random.Random(4)
