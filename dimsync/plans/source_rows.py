@@ -14,6 +14,9 @@ from .replay import SyncLog
 
 SOURCE_ROW = ["database", "table", "pk"]
 
+#: Tasks that share the changes of one source row.
+BUSY_ROW_PARTS = 16
+
 
 def delivery_lag(messages: DataFrame) -> DataFrame:
     """Seconds between a change's commit and its arrival, by hour of arrival and source table.
@@ -40,8 +43,9 @@ def source_table_mirror(messages: DataFrame) -> DataFrame:
     column written since the row was last removed, ``last_seq`` is the latest write.
 
     A row is known by the producer key. A delete removes it; so does a change of its key, which
-    arrives under the new key. Each change becomes one entry per column, so that a busy row is
-    reduced in every task before its shuffle."""
+    arrives under the new key. Each change becomes one entry per column. Entries are dealt before they
+    are reduced, so that no task sorts all entries of a large file, and a busy row goes to several
+    tasks."""
     texts = messages.where(F.length("value") > 0).select("seq", "msg_key", L.payload_text(F.col("value")).alias("text"))
     changes = (
         L.decode_texts(texts, keep=("msg_key",))
@@ -63,12 +67,13 @@ def source_table_mirror(messages: DataFrame) -> DataFrame:
         F.when(is_delete(F.col("type")), F.array(entry("removal")))
         .when(F.col("data").isNotNull(), F.concat(columns, F.array(entry("write")), moved))
     )
-    latest = (
+    found = (
         changes.select("seq", "row.database", "row.table", F.explode(entries).alias("e"))
-        .select("seq", "database", "table", "e.*")
-        .groupBy(*SOURCE_ROW, "kind", "column")
-        .agg(F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"))
+        .select("seq", "database", "table", "e.*", F.pmod(F.hash("seq"), F.lit(BUSY_ROW_PARTS)).alias("part"))
     )
+    latest = [F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value")]
+    parts = found.repartition(*SOURCE_ROW, "part").groupBy(*SOURCE_ROW, "part", "kind", "column").agg(*latest)
+    latest = parts.repartition(*SOURCE_ROW).groupBy(*SOURCE_ROW, "kind", "column").agg(*latest)
     column = F.when(F.col("kind") == "column", F.struct("column", "value", "seq"))
     rows = latest.groupBy(*SOURCE_ROW).agg(
         F.max(F.when(F.col("kind") == "removal", F.col("seq"))).alias("removed"),

@@ -56,3 +56,12 @@ def test_late_overwrites_are_found_without_sorting_puts_or_payloads(spark, data_
 
     plan = _plan(P.out_of_order_overwrites(jobs.load(spark, os.path.join(data_dir, "sf0.001"))))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_mirror_deals_column_entries_before_it_sorts_them(spark, data_dir):
+    """A task that reads a large file would else sort all of its entries at once."""
+    from dimsync.plans.source_rows import source_table_mirror
+
+    log = jobs.load(spark, os.path.join(data_dir, "sf0.001"))
+    above = _plan(source_table_mirror(log.change_messages)).split("Generate ")[0]
+    assert above.rindex("Exchange hashpartitioning") > above.rindex("Aggregate(")
