@@ -17,6 +17,7 @@ import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +47,19 @@ MAX_BUCKETS = 100_000
 PLACE = "block long, path string, begin long, size long"
 
 
+@cache
+def _zstd() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    """One of each for all calls, as making them takes longer than compressing a short array."""
+    return zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
+
+
 def squeeze(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes: all first bytes, all second bytes, and so on."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+    return _zstd()[0].compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def unsqueeze(data: bytes, kind: type) -> np.ndarray:
-    flat = np.frombuffer(zstandard.decompress(data), np.uint8)
+    flat = np.frombuffer(_zstd()[1].decompress(data), np.uint8)
     return np.ascontiguousarray(flat.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
 
 

@@ -16,14 +16,15 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .textbytes import lists, text_groups
+from .textbytes import SPACED, lists, text_bytes, text_groups
 
 #: How the vocabulary's texts were split before their bytes were merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,13 +36,14 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 PART_CHARS = 50_000
 
 #: Distinct pieces whose ids a worker keeps; beyond it, it starts anew.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_200_000
 
-#: White space and the characters after it; texts may be cut between any two of these.
-_PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 _LONG_SPACE = re.compile(f"[{SPACE}]{{1000,}}")
 
+#: The UTF-8 bytes of white space beyond ASCII, as numbers.
+_WIDE_SPACES = [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x3001)) if re.match(f"[{SPACE}]", c)]
+
 
 class Codec:
     """A tokenizer made of the contents of a rank file; workers build it on first use."""
@@ -70,7 +72,7 @@ class Codec:
 
     @cached_property
     def encode_texts(self) -> PieceEncoder:
-        return PieceEncoder(lambda pieces: list(map(self.encode, pieces)))
+        return PieceEncoder(lambda pieces: flattened(list(map(self.encode, pieces))))
 
     def decode(self, ids: list[int]) -> bytes:
         return self._encodings[0].decode_bytes(ids)
@@ -100,42 +102,63 @@ def parts_of(text: str, size: int) -> Iterator[str]:
     return _between(text, 0, len(text), size)
 
 
-class _Numbered(dict):
-    """Numbers its keys as they are first asked for."""
+def flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids, one list after another, and the length of each list."""
+    return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+
 
-    def __missing__(self, key: str) -> int:
-        self[key] = n = len(self)
-        return n
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts begin: the texts themselves, and each ASCII white space in them
+    that follows a character other than white space."""
+    spaces = np.flatnonzero(~SPACED[data])
+    spaces = spaces[spaces > 0]
+    before = data[spaces - 1]
+    cut = SPACED[before]
+    wide = np.flatnonzero(before >= 0x80)
+    at = spaces[wide]
+    last = (data[np.maximum(at - 3, 0)].astype(int) << 16) + (data[np.maximum(at - 2, 0)].astype(int) << 8) + data[at - 1]
+    cut[wide] = ~(np.isin(last, _WIDE_SPACES) | np.isin(last & 0xFFFF, _WIDE_SPACES))
+    begins = np.zeros(len(data) + 1, bool)
+    begins[spaces[cut]] = True
+    begins[offsets] = True
+    return np.flatnonzero(begins[:-1])
 
 
 class PieceEncoder:
     """Encodes many texts. Words repeat a great deal, so each distinct piece between two places
-    where texts may be cut is encoded once, and its ids are kept for the texts that follow."""
+    where texts may be cut is encoded once, and its ids are kept for the texts that follow.
+    ``encode`` returns the ids of some pieces as ``flattened`` does."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self._forget()
 
     def _forget(self) -> None:
-        self.number = _Numbered()
-        self.flat, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.known = pa.array([], pa.large_binary())
+        self.flat, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(self._group, text_groups(texts))])
 
     def _group(self, texts: pa.Array) -> pa.ListArray:
-        if len(self.number) > KEPT_PIECES:
+        if len(self.known) > KEPT_PIECES:
             self._forget()
-        known = len(self.number)
-        pieces = [np.fromiter(map(self.number.__getitem__, _PIECE.findall(x or "")), np.int32) for x in texts.to_pylist()]
-        new = self.encode(list(islice(self.number, known, None)))
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, new), np.int64, len(new))])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(new), np.int32)])
+        data, offsets = text_bytes(texts)
+        starts = piece_starts(data, offsets)
+        bounds = pa.py_buffer(np.append(starts, len(data)))
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(data)])
+        found = pc.index_in(pieces, self.known)
+        new = pieces.filter(found.is_null()).dictionary_encode()
+        order = found.fill_null(0).to_numpy().copy()
+        order[found.is_null().to_numpy(zero_copy_only=False)] = new.indices.to_numpy() + len(self.known)
+        flat, sizes = self.encode(new.dictionary.cast(pa.large_string()).to_pylist())
+        self.known = pa.concat_arrays([self.known, new.dictionary])
+        self.flat, self.sizes = np.concatenate([self.flat, flat]), np.concatenate([self.sizes, sizes.astype(np.int32)])
         begins = np.cumsum(self.sizes) - self.sizes
-        order = np.concatenate([np.zeros(0, np.int32), *pieces])
         each = self.sizes[order]
-        taken = np.repeat(begins[order] - (np.cumsum(each) - each), each) + np.arange(each.sum())
-        return lists(self.flat[taken], np.array([self.sizes[x].sum() for x in pieces], np.int64))
+        ends = np.concatenate([[0], np.cumsum(each)])
+        taken = np.repeat(begins[order] - ends[:-1], each) + np.arange(ends[-1])
+        return lists(self.flat[taken], np.diff(ends[np.searchsorted(starts, offsets)]))
 
 
 def read_codec(rank_file: str, pattern: str = PATTERN) -> Codec:

@@ -21,6 +21,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,17 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 from . import storage
 from .blocks import squeeze, unsqueeze
-from .bpe import PieceEncoder
+from .bpe import PieceEncoder, flattened
 
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1_000_000
 
+#: Documents whose ids are counted at a time.
+COUNTED_DOCS = 500
+
+#: Most pieces that are encoded as one text.
+JOINED_PIECES = 1000
+
 _HEAD = "<QQQ"
 _SIZES = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], np.uint8)
 _PLACES = np.arange(4, dtype=np.uint8)
@@ -76,17 +83,46 @@ class WordTokenizer:
         tokenizer.encode_special_tokens = True
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for: byte-level vocabularies have a character for each."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        return sizes
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has. A call costs more than a short piece, so
+        pieces are put together where a text may be cut, and told apart by the bytes of their ids.
+        Should those not add up, each piece is encoded alone."""
+        encode = lambda texts: flattened([x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        joins = [x[0] in " \t\n\v\f\r" and not before[-1].isspace() for before, x in pairwise(pieces)]
+        cuts = [0, *(i for i, joined in enumerate(joins, 1) if not joined or i % JOINED_PIECES == 0), len(pieces)]
+        flat, _ = encode(["".join(pieces[a:b]) for a, b in pairwise(cuts)])
+        ends = np.cumsum(self._token_bytes[flat])
+        wanted = np.cumsum([len(x.encode()) for x in pieces], dtype=np.int64)
+        last = np.searchsorted(ends, wanted)
+        if len(pieces) and (not len(ends) or ends[-1] != wanted[-1] or (ends[last] != wanted).any()):
+            return encode(pieces)
+        return flat, np.diff(last, prepend=-1)
+
     @cached_property
     def encode_texts(self) -> PieceEncoder:
-        return PieceEncoder(lambda pieces: [x.ids for x in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        return PieceEncoder(self.encode_pieces)
 
 
-def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
-    """The ids of a text column, as an array."""
+def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: int) -> Column:
+    """The ids of a text column with ``end_id`` after them, as ``squeeze`` stores 32-bit integers."""
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(WordTokenizer(f.read()))
 
-    return F.arrow_udf(lambda texts: shared.value.encode_texts(texts), "array<int>")(text)
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode_texts(texts)
+        end, cuts = np.array([end_id], np.int32), np.cumsum(ids.value_lengths().to_numpy())
+        each = np.split(ids.flatten().to_numpy(), cuts[:-1]) if len(ids) else []
+        return pa.array([squeeze(np.concatenate([x, end])) for x in each], pa.binary())
+
+    return F.arrow_udf(encode, "binary")(text)
 
 
 def by_frequency(tokens: DataFrame) -> np.ndarray:
@@ -95,9 +131,11 @@ def by_frequency(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(batch.column("ids").flatten().to_numpy(), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+            for i in range(0, batch.num_rows, COUNTED_DOCS):
+                some = batch.column("ids").slice(i, COUNTED_DOCS).to_pylist()
+                found = np.bincount(np.concatenate([unsqueeze(x, np.int32) for x in some]), minlength=len(total))
+                found[: len(total)] += total
+                total = found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(total[ids])], ["id", "n"])
 
@@ -106,7 +144,7 @@ def by_frequency(tokens: DataFrame) -> np.ndarray:
 
 
 def write_token_files(tokens: DataFrame, folder: str) -> DataFrame:
-    """Writes ``doc_id`` and ``ids`` (an array) to ``folder``. Returns the files in order:
+    """Writes ``doc_id`` and ``ids`` (as ``token_ids`` has them) to ``folder``. Returns the files in order:
     ``file``, ``path``, ``n_docs``, ``n_ids`` and ``start``, the ids in all files before it."""
     ids = by_frequency(tokens)
     with storage.create(f"{folder}/ranks") as f:
@@ -117,8 +155,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> DataFrame:
 
     def ranked(ids: pa.Array) -> pa.Array:
         """The ranks of each document's ids, small enough to be dealt out."""
-        all_ranks, ends = shared.value[ids.flatten().to_numpy()], np.cumsum(ids.value_lengths().to_numpy())
-        return pa.array([squeeze(x) for x in np.split(all_ranks, ends[:-1])] if len(ids) else [], pa.binary())
+        return pa.array([squeeze(shared.value[unsqueeze(x, np.int32)]) for x in ids.to_pylist()], pa.binary())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, n_docs, n_ids, part, out = f"{folder}/{uuid.uuid4().hex}.ids", 0, 0, 0, None
@@ -191,8 +228,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 def tokenize_to_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0) -> DataFrame:
     """Tokenizes ``doc_id`` and ``text`` once, and writes the ids to files in ``folder``."""
     spark = docs.sparkSession
-    ids = F.concat(token_ids(spark, F.col("text"), tokenizer_file), F.array(F.lit(end_id)))
-    docs.select("doc_id", ids.alias("ids")).write.option("compression", "zstd").parquet(f"{folder}/tokens")
+    ids = token_ids(spark, F.col("text"), tokenizer_file, end_id)
+    docs.select("doc_id", ids.alias("ids")).write.option("compression", "none").parquet(f"{folder}/tokens")
     return write_token_files(spark.read.parquet(f"{folder}/tokens"), folder)
 
 

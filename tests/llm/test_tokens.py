@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dimsync.llm import bpe, token_files
@@ -62,6 +63,27 @@ def test_token_files_hold_the_documents_in_order(docs, rows, plain, tmp_path, mo
     assert got == sorted((key(r[0]), [*plain.encode_ordinary(r[1] or ""), 0]) for r in rows)
 
 
+def test_pieces_are_encoded_together():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = token_files.WordTokenizer(f.read())
+    library, given = tokenizer._tokenizer, []
+
+    class Counted:
+        get_vocab = library.get_vocab
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    tokenizer._tokenizer = Counted()
+    spaces = ["\u00a0", "\u0085", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000", "  ", "\n\t", "\x1c", " "]
+    texts = [" ".join(f"word{i}é{i % 7}'s," for i in range(3000)), None, "", "x  ", *(f"à{s} b{s}c {s}{s}" for s in spaces), "<|endoftext|> x"]
+    for _ in range(2):
+        found = tokenizer.encode_texts(pa.array(texts)).to_pylist()
+        assert found == [library.encode(x or "", add_special_tokens=False).ids for x in texts]
+    assert len(given) < 100
+
+
 def test_edited_counts_equal_counting_again(codec):
     r = random.Random(1)
     for _ in range(60):
