@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import blocks
-from .textbytes import byte_hashes, distinct, lists
+from .textbytes import byte_hashes, distinct, lists, mix
 
 LENGTH = 50
 GRAM = 24
@@ -60,7 +60,8 @@ def phrases(block: blocks.Block) -> Iterator[tuple[np.ndarray, ...]]:
             new = np.concatenate([[True], (trigger[1:] != trigger[:-1]) | (doc[1:] != doc[:-1])])
             first = np.flatnonzero(new)
             last = np.append(first[1:], len(at)) - 1
-            yield trigger[first], hashed(at[first], at[last] - at[first] + LENGTH), ids[i:j][doc[first]], at[first] + base, at[last] + base, lambda places, h=hashed, b=base: h(places - b, LENGTH)
+            # Mixed again, as the smallest hashes would all go to the first shards.
+            yield mix(trigger[first]), hashed(at[first], at[last] - at[first] + LENGTH), ids[i:j][doc[first]], at[first] + base, at[last] + base, lambda places, h=hashed, b=base: h(places - b, LENGTH)
         i = j
 
 

@@ -8,7 +8,7 @@ import numpy as np
 from dimsync.llm import blocks
 from dimsync.llm.decontaminate import cut_passages, drop_contaminated, find_overlaps
 from dimsync.llm.near_duplicates import find_near_duplicates, keep_one_of_each, levels_of, send_texts, similar_pairs
-from dimsync.llm.repeated_passages import cut_repeats, find_repeats
+from dimsync.llm.repeated_passages import cut_repeats, find_repeats, trigger_question
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -149,3 +149,12 @@ def test_items_without_an_id_are_found(spark):
     found = {r["doc_id"]: r["overlap"] for r in find_overlaps(docs, items).collect()}
     assert (found[1]["n_hit"], found[1]["items"], found[2]["n_hit"]) == (20, [], 0)
     assert [r["doc_id"] for r in drop_contaminated(docs, items).collect()] == [2]
+
+
+def test_triggers_are_spread_over_all_keys():
+    """Shards hold ranges of keys, so a range with most of the triggers would fill one task."""
+    data = np.random.default_rng(1).integers(97, 123, 200_000, dtype=np.uint8)
+    block = blocks.Block(0, [1], np.zeros(1, bool), data, np.array([0, len(data)]))
+    keys, _ = trigger_question(block)
+    counts = np.bincount((keys >> np.uint64(61)).astype(int), minlength=8)
+    assert counts.max() < 1.2 * counts.mean()
