@@ -393,7 +393,8 @@ def dimension_history(log: SyncLog) -> DataFrame:
     """Every version of each cell: the value it held from ``valid_from`` (null: before the log)
     up to ``valid_to`` (null: still at the end). A put of the same value goes on with it."""
     log.require_valid_rules()
-    records = log.all_records.unionByName(C.base_records(log.dim_cells)).dropDuplicates([*C.CELL_KEY, "is_delete", "seq"])
+    # Copies stay until versions are told apart: they put the same value again.
+    records = log.all_records.unionByName(C.base_records(log.dim_cells))
     # Latest first, since Spark carries a minimum on from row to row only in frames that begin
     # with the partition; one that ends with it is gone through anew for every row.
     after = Window.partitionBy("sink_table", "row_key").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
@@ -401,7 +402,7 @@ def dimension_history(log: SyncLog) -> DataFrame:
     puts = C.with_epochs(records.withColumn("_deleted", deleted).where(~F.col("is_delete")), log.drop_lists)
     puts = puts.withColumn("_gone", F.least("_deleted", "epoch_end"))
     cell = Window.partitionBy(*C.CELL_KEY).orderBy("seq")
-    same = (F.lag("value").over(cell) == F.col("value")) & F.coalesce(F.lag("_gone").over(cell) > F.col("seq"), F.lit(True))
+    same = F.lag("seq").over(cell).isNotNull() & F.lag("value").over(cell).eqNullSafe(F.col("value")) & F.coalesce(F.lag("_gone").over(cell) > F.col("seq"), F.lit(True))
     starts = puts.withColumn("_same", F.coalesce(same, F.lit(False))).where(~F.col("_same"))
     return starts.select(
         *C.CELL_KEY, "value", F.when(F.col("seq") != BASE_SEQ, F.col("seq")).alias("valid_from"),

@@ -121,12 +121,15 @@ def fact_enrichment(log: SyncLog) -> DataFrame:
     from .reports import dimension_history
 
     log = log.decode_once("lease_contract")
-    contracts = log.images.where(F.col("table") == "lease_contract").select("seq", "database", "type", "image")
+    # Copies are removed among contracts only, and for the references without the images.
+    copies = log.image_copies.where(F.col("table") == "lease_contract")
+    contracts = copies.select("seq", "database", "type", "image").dropDuplicates(["seq"])
+    keys = copies.select(F.col("seq").alias("_seq"), *(F.try_element_at("image", F.lit(column)).alias(name) for name, column, _ in CONTRACT_LOOKUPS))
     references = F.array(*(
-        F.struct(F.lit(name).alias("name"), F.lit(table).alias("sink_table"), F.try_element_at("image", F.lit(column)).alias("row_key"))
-        for name, column, table in CONTRACT_LOOKUPS
+        F.struct(F.lit(name).alias("name"), F.lit(table).alias("sink_table"), F.col(name).alias("row_key"))
+        for name, _, table in CONTRACT_LOOKUPS
     ))
-    references = contracts.select(F.col("seq").alias("_seq"), F.explode(references).alias("r")).select("_seq", "r.*").where("row_key is not null")
+    references = keys.dropDuplicates(["_seq"]).select("_seq", F.explode(references).alias("r")).select("_seq", "r.*").where("row_key is not null")
     tables = [table for _, _, table in CONTRACT_LOOKUPS]
     history = dimension_history(log).where(F.col("sink_table").isin(tables))
     held = (F.coalesce(F.col("valid_from") <= F.col("_seq"), F.lit(True))) & F.coalesce(F.col("valid_to") > F.col("_seq"), F.lit(True))

@@ -65,3 +65,10 @@ def test_mirror_deals_column_entries_before_it_sorts_them(spark, data_dir):
     log = jobs.load(spark, os.path.join(data_dir, "sf0.001"))
     above = _plan(source_table_mirror(log.change_messages)).split("Generate ")[0]
     assert above.rindex("Exchange hashpartitioning") > above.rindex("Aggregate(")
+
+
+def test_versions_are_told_apart_without_a_sort_to_remove_copies(spark, data_dir):
+    from dimsync.plans import reports as P
+
+    plan = _plan(P.dimension_history(jobs.load(spark, os.path.join(data_dir, "sf0.001"))))
+    assert "Window" in plan and "SortAggregate" not in plan
